@@ -387,3 +387,108 @@ def dedup_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw, kept and removed rows per raw table."""
     model = shop_model(spark, source_dir)
     return quality.dedup_audit(model.raw, model)
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension, one row per day of the default range."""
+    return shop_model(spark, source_dir).dim_date()
+
+
+# stored builds -----------------------------------------------------------------
+# These write to the session warehouse (``spark.sql.warehouse.dir``), in an
+# area of their own for each source folder, and return what they stored.
+
+
+def raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the eight raw tables by column name into the raw namespace, with an ingestion log."""
+    from storeledger.sources.load import folder_manifest
+    from storeledger.sources.load import raw_load as load
+    from storeledger.sources.warehouse import Warehouse
+
+    warehouse = Warehouse.for_source(spark, source_dir)
+    return load(spark, folder_manifest(source_dir), warehouse).results
+
+
+def recent_ingestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen latest ingestion log rows after loading the raw tables."""
+    from storeledger.sources.load import folder_manifest
+    from storeledger.sources.load import raw_load as load
+    from storeledger.sources.load import recent_ingestions as recent
+    from storeledger.sources.warehouse import RAW, Warehouse
+
+    warehouse = Warehouse.for_source(spark, source_dir)
+    load(spark, folder_manifest(source_dir), warehouse)
+    return recent(warehouse.read(RAW, "ingestion_log"))
+
+
+def _built(spark: SparkSession, source_dir: str, upto: str):
+    from storeledger.plans import build
+    from storeledger.sources.warehouse import Warehouse
+
+    warehouse = Warehouse.for_source(spark, source_dir)
+    raw = read_raw_tables(spark, source_dir)
+    counts = build.staging_build(raw, warehouse)
+    if upto in ("star", "marts"):
+        counts = build.star_schema_build(raw, warehouse)
+    if upto == "marts":
+        counts = build.marts_build(raw, warehouse)
+    return warehouse, counts
+
+
+def staging_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the eight staged tables; one row per table with its row count."""
+    return _built(spark, source_dir, "staging")[1]
+
+
+def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store staging, then the four dimensions and five facts; their row counts."""
+    return _built(spark, source_dir, "star")[1]
+
+
+def marts_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store staging, star schema and the six marts; the marts' row counts."""
+    return _built(spark, source_dir, "marts")[1]
+
+
+def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every layer, then count the fourteen stored star and mart tables."""
+    from storeledger.plans.build import mart_row_counts as counts
+
+    return counts(_built(spark, source_dir, "marts")[0])
+
+
+def marts_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every layer and export nine tables as CSV folders; rows written per table."""
+    import os
+
+    from storeledger.sources.export import marts_export as export
+
+    warehouse = _built(spark, source_dir, "marts")[0]
+    return export(warehouse, os.path.join(warehouse.root, "exports")).results
+
+
+def warehouse_build(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The daily job end to end; one row per stored table with its count and export flag."""
+    from storeledger.plans.build import warehouse_build as run
+    from storeledger.sources.load import folder_manifest
+    from storeledger.sources.warehouse import Warehouse
+
+    warehouse = Warehouse.for_source(spark, source_dir)
+    return run(spark, folder_manifest(source_dir), warehouse, as_of=as_of).tables
+
+
+def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue maintained by a stream over the orders, lines and refunds of ``source_dir``.
+
+    Runs the stream until it has caught up with the files present, then
+    returns the current result; a rerun resumes from the stream's checkpoint.
+    """
+    import os
+
+    from storeledger.sources.tables import source_path
+    from storeledger.sources.warehouse import Warehouse
+    from storeledger.streaming.daily_revenue import STREAMED_TABLES, DailyRevenueStore, run_until_caught_up
+
+    store = DailyRevenueStore(spark, os.path.join(Warehouse.for_source(spark, source_dir).root, "streaming"))
+    sources = {t: source_path(source_dir, t) for t in STREAMED_TABLES}
+    return run_until_caught_up(spark, sources, store)
