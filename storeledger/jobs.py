@@ -492,3 +492,39 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     store = DailyRevenueStore(spark, os.path.join(Warehouse.for_source(spark, source_dir).root, "streaming"))
     sources = {t: source_path(source_dir, t) for t in STREAMED_TABLES}
     return run_until_caught_up(spark, sources, store)
+
+
+# table operators -----------------------------------------------------------------
+
+#: Sample size and seed of the sampling jobs.
+SAMPLE_SIZE = 1000
+SAMPLE_SEED = 42
+
+
+def attribute_campaigns(spark: SparkSession, source_dir: str, rate: float = 0.25, seed: int = 42) -> DataFrame:
+    """Attribute a seeded share of staged orders to one campaign running on the order date."""
+    from storeledger.operators.attribution import attribute_campaigns as attribute
+
+    model = shop_model(spark, source_dir)
+    return attribute(model.stg_orders, model.stg_marketing_campaigns, rate, seed)
+
+
+def price_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base amount, 8% tax rounded to cents and line total for every staged line."""
+    from storeledger.operators.pricing import price_order_lines as price
+
+    return price(shop_model(spark, source_dir).stg_order_items)
+
+
+def sample_eligible(spark: SparkSession, source_dir: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Exactly n staged orders eligible for shipment (or from all orders if too few are)."""
+    from storeledger.operators.sampling import sample_eligible as sample
+
+    return sample(shop_model(spark, source_dir).stg_orders, n, seed)
+
+
+def sample_with_top_up(spark: SparkSession, source_dir: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Exactly n staged orders for refunds: returned orders first, topped up with others."""
+    from storeledger.operators.sampling import sample_with_top_up as sample
+
+    return sample(shop_model(spark, source_dir).stg_orders, n, seed)
