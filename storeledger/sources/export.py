@@ -43,9 +43,15 @@ class ExportOutcome:
 def export_csv(df: DataFrame, folder: str) -> int:
     """Write ``df`` as CSV with a header into ``folder`` (replacing it); returns rows written."""
     observation = Observation(os.path.basename(folder) or "export")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option(
-        "header", True
-    ).csv(folder)
+    (
+        df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .option("header", True)
+        # Keep padded values as they are: the CSV writer trims them by default.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
     return int(observation.get["rows"])
 
 
