@@ -29,10 +29,15 @@ class ShopModel:
         stored: Mapping[str, DataFrame] | None = None,
     ):
         """``stored`` maps model names to already stored tables, used instead of rebuilding them."""
-        self.raw = dict(raw)
-        self.spark = next(iter(self.raw.values())).sparkSession
-        self.rank_buckets = rank_buckets
+        self.raw = raw
         self.stored = dict(stored or {})
+        self.spark = getattr(raw, "spark", None) or self._any_session(raw, self.stored)
+        self.rank_buckets = rank_buckets
+
+    @staticmethod
+    def _any_session(raw: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]):
+        frames = list(stored.values()) or [raw[next(iter(raw))]]
+        return frames[0].sparkSession
 
     def _pick(self, name: str, build) -> DataFrame:
         return self.stored[name] if name in self.stored else build()

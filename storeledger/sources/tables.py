@@ -9,6 +9,7 @@ selecting by name also lets Parquet prune unread columns at the scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +28,38 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table from ``folder`` (Parquet, or CSV with a header)."""
+    """Read one raw table from ``folder`` (Parquet, or CSV with a header).
+
+    Parquet is read with the declared schema, which binds columns by name and
+    skips schema inference; CSV is read as text and converted by name.
+    """
     path = source_path(folder, table, fmt)
     if fmt == "csv":
-        df = spark.read.option("header", True).csv(path)
-    else:
-        df = spark.read.format(fmt).load(path)
-    return conform(df, table)
+        return conform(spark.read.option("header", True).csv(path), table)
+    return spark.read.schema(raw_schema(table)).format(fmt).load(path)
+
+
+class RawTables(Mapping[str, DataFrame]):
+    """The raw tables of a folder, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+        self.spark, self.folder, self.fmt = spark, folder, fmt
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in RAW_TABLES:
+            raise KeyError(table)
+        if table not in self._opened:
+            self._opened[table] = read_raw_table(self.spark, self.folder, table, self.fmt)
+        return self._opened[table]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
 
 
-def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """All eight raw shop tables of ``folder``, keyed by raw table name."""
-    return {t: read_raw_table(spark, folder, t, fmt) for t in RAW_TABLES}
+def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawTables:
+    """All eight raw shop tables of ``folder``, keyed by raw table name, opened lazily."""
+    return RawTables(spark, folder, fmt)
