@@ -3,16 +3,19 @@
 ``dense_rank().over(Window.orderBy(v))`` moves every row into one task.  Here
 the rank is computed on the *distinct* values only, which a partial
 aggregation collapses map-side (so a value shared by a third of the rows costs
-nothing extra), and those values are ranked in parallel:
+nothing extra), and the distinct values are ranked in parallel:
 
-1. The distinct values are range-partitioned in rank order (equal values are
-   one row, so no value spans two partitions) and sorted inside each
-   partition; every value gets its position inside its partition.
-2. That small, ordered table is checkpointed, so the partition boundaries are
-   fixed once and everything after it reads the same rows.
-3. Per-partition counts (one row per partition: a bounded table) give each
-   partition's offset; rank = offset + position.
-4. Ranks are joined back to the rows on the value.
+1. Each distinct value goes to an order-preserving bucket,
+   ``floor(16 * sign(v) * log2(1 + |v|))``: equal values share a bucket and a
+   larger value never lands in a lower bucket.  The bucket is a fixed function
+   of the value, so no sampling pass is needed and every re-execution puts a
+   value in the same bucket.  For ``decimal(18,2)`` amounts there are at most
+   about 1,700 buckets (at most 65,538 for any double), so the per-bucket
+   table below has a proven size bound.
+2. Values are ranked inside their bucket, and offset by the number of
+   distinct values in all buckets before it (a running sum over the small
+   per-bucket table, which is broadcast).
+3. Ranks are joined back to the rows on the value.
 """
 
 from __future__ import annotations
@@ -20,56 +23,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.session import ensure_checkpoint_dir
-
 _V = "__rank_value"
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
+_B = "__rank_bucket"
+_STEPS_PER_OCTAVE = 16
+
 
+def _bucket(value: F.Column) -> F.Column:
+    v = value.cast("double")
+    return F.floor(F.signum(v) * F.log2(F.abs(v) + 1) * _STEPS_PER_OCTAVE).cast("int")
 
-def global_dense_rank(
-    df: DataFrame,
-    value_col: str,
-    rank_col: str,
-    descending: bool = True,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Add ``rank_col`` = dense rank of ``value_col`` over all rows (1 = first).
+
+def global_dense_rank(df: DataFrame, value_col: str, rank_col: str, descending: bool = True) -> DataFrame:
+    """Add ``rank_col`` = dense rank of numeric ``value_col`` over all rows (1 = first).
 
     NULL values rank after every non-NULL value.  The rank is a ``bigint``.
-    ``buckets`` is the number of range partitions used to rank the distinct
-    values (default: the session's shuffle width); it affects balance only.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, buckets)
-
-    order = F.col(_V).desc() if descending else F.col(_V).asc()
-    positioned = (
+    values = (
         df.select(F.col(value_col).alias(_V))
         .filter(F.col(_V).isNotNull())
         .distinct()
-        .repartitionByRange(buckets, order)
-        .sortWithinPartitions(order)
-        .withColumn("__id", F.monotonically_increasing_id())
-        .checkpoint()
+        .withColumn(_B, _bucket(F.col(_V)))
     )
-    mask = (1 << _POSITION_BITS) - 1
-    part = F.shiftright(F.col("__id"), _POSITION_BITS)
-    position = F.col("__id").bitwiseAND(F.lit(mask)) + 1
-    counts = positioned.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    value_order = F.col(_V).desc() if descending else F.col(_V).asc()
+    bucket_order = F.col(_B).desc() if descending else F.col(_B).asc()
+    local = values.withColumn("__local", F.row_number().over(Window.partitionBy(_B).orderBy(value_order)))
+    counts = values.groupBy(_B).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
-        "__part",
+        _B,
         F.coalesce(
-            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__n").over(Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("__offset"),
     )
-    ranks = positioned.join(F.broadcast(offsets), part == F.col("__part")).select(
-        _V, (F.col("__offset") + position).cast("bigint").alias(rank_col)
+    ranks = local.join(F.broadcast(offsets), _B).select(
+        _V, (F.col("__offset") + F.col("__local")).cast("bigint").alias(rank_col)
     )
-    null_rank = (positioned.agg(F.count(F.lit(1)).alias("n")).scalar() + 1).cast("bigint")
+    null_rank = (values.agg(F.count(F.lit(1)).alias("n")).scalar() + 1).cast("bigint")
 
     joined = df.join(ranks, df[value_col] == ranks[_V], "left")
     return joined.select(

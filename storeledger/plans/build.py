@@ -66,6 +66,7 @@ class StoredTables:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.spark = warehouse.spark
 
     def table(self, name: str) -> DataFrame:
         namespace = STAGING if name.startswith("stg_") else MARTS

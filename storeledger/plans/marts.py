@@ -51,7 +51,7 @@ def mart_daily_revenue(fact_orders: DataFrame) -> DataFrame:
     ).orderBy(F.col("order_date").desc_nulls_first())
 
 
-def mart_customer_lifetime_value(dim_customers: DataFrame, rank_buckets: int | None = None) -> DataFrame:
+def mart_customer_lifetime_value(dim_customers: DataFrame) -> DataFrame:
     """Customers with at least one order, dense-ranked by lifetime value (highest = 1).
 
     The rank is computed without a single-partition window (see
@@ -72,7 +72,7 @@ def mart_customer_lifetime_value(dim_customers: DataFrame, rank_buckets: int | N
         "average_order_value",
         "is_repeat_customer",
     )
-    ranked = global_dense_rank(buyers, "lifetime_value", "ltv_rank", descending=True, buckets=rank_buckets)
+    ranked = global_dense_rank(buyers, "lifetime_value", "ltv_rank", descending=True)
     return ranked.orderBy(F.col("lifetime_value").desc(), F.col("customer_id").asc_nulls_last())
 
 

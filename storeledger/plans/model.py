@@ -25,14 +25,12 @@ class ShopModel:
     def __init__(
         self,
         raw: Mapping[str, DataFrame],
-        rank_buckets: int | None = None,
         stored: Mapping[str, DataFrame] | None = None,
     ):
         """``stored`` maps model names to already stored tables, used instead of rebuilding them."""
         self.raw = raw
         self.stored = dict(stored or {})
         self.spark = getattr(raw, "spark", None) or self._any_session(raw, self.stored)
-        self.rank_buckets = rank_buckets
 
     @staticmethod
     def _any_session(raw: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]):
@@ -141,7 +139,7 @@ class ShopModel:
 
     @cached_property
     def mart_customer_lifetime_value(self) -> DataFrame:
-        return self._pick("mart_customer_lifetime_value", lambda: marts.mart_customer_lifetime_value(self.dim_customers, self.rank_buckets))
+        return self._pick("mart_customer_lifetime_value", lambda: marts.mart_customer_lifetime_value(self.dim_customers))
 
     @cached_property
     def mart_product_performance(self) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.operators.checks import (
@@ -26,6 +26,8 @@ from storeledger.operators.checks import (
 
 
 class Tables(Protocol):
+    spark: object
+
     def table(self, name: str) -> DataFrame: ...
 
 
@@ -33,6 +35,36 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _session(tables: Tables):
+    return tables.spark
+
+
+def _table_of_values(spark, columns: list[tuple[str, str]], rows: list[tuple]) -> DataFrame:
+    """One small table whose cells are literals or one-value columns (scalar subqueries).
+
+    All values are computed in one query: Spark runs the subqueries
+    concurrently and shares identical scans and shuffles between them, and
+    the plan stays one node per value instead of a deep union.
+    """
+    values, cells = [], []
+    for row in rows:
+        cell = []
+        for (name, dtype), value in zip(columns, row):
+            if isinstance(value, Column):
+                alias = f"__v{len(values)}"
+                values.append(value.cast(dtype).alias(alias))
+                cell.append(F.col(alias).alias(name))
+            else:
+                cell.append(F.lit(value).cast(dtype).alias(name))
+        cells.append(F.struct(*cell))
+    base = spark.range(1).select(*values) if values else spark.range(1)
+    return base.select(F.explode(F.array(*cells)).alias("__row")).select("__row.*")
+
+
+def _count_of(df: DataFrame) -> Column:
+    return _count(df, "n").scalar()
+
+
 def _count(df: DataFrame, alias: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
@@ -205,15 +237,24 @@ def _not_null_by_model() -> dict[str, list[str]]:
     return by_model
 
 
+def _null_counts_by_model(tables: Tables) -> dict[tuple[str, str], Column]:
+    """NULL count of every declared not-null column, one scan per model."""
+    counts = {}
+    for model, cols in _not_null_by_model().items():
+        per_model = tables.table(model).agg(
+            F.struct(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).alias("s")
+        ).scalar()
+        counts.update({(model, c): per_model.getField(c) for c in cols})
+    return counts
+
+
 def check_not_null_all(tables: Tables) -> DataFrame:
     """NULL counts of every declared not-null column; one scan per model."""
-    return _union(
-        [
-            null_counts(tables.table(model), cols).select(
-                F.lit(model).alias("model"), "column_name", "null_rows"
-            )
-            for model, cols in _not_null_by_model().items()
-        ]
+    counts = _null_counts_by_model(tables)
+    return _table_of_values(
+        _session(tables),
+        [("model", "string"), ("column_name", "string"), ("null_rows", "bigint")],
+        [(m, c, counts[(m, c)]) for m, c in NOT_NULL_TESTS],
     )
 
 
@@ -239,42 +280,27 @@ def check_accepted_values_all(tables: Tables) -> DataFrame:
     )
 
 
-def _test_row(model: str, test: str, column: str | None, failures: DataFrame) -> DataFrame:
-    return failures.select(
-        F.lit(model).alias("model"),
-        F.lit(test).alias("test"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
-
-
 def test_suite(tables: Tables, as_of: dt.date | None = None) -> DataFrame:
     """Run all 56 declared tests: one row per test with its failures and PASS/FAIL."""
-    rows: list[DataFrame] = []
+    rows: list[tuple] = []
     for m, c in UNIQUE_TESTS:
-        rows.append(_test_row(m, "unique", c, _count(check_unique(tables.table(m), c), "failures")))
-    for model, cols in _not_null_by_model().items():
-        counts = null_counts(tables.table(model), cols)
-        for c in cols:
-            rows.append(
-                _test_row(
-                    model,
-                    "not_null",
-                    c,
-                    counts.filter(F.col("column_name") == c).select(F.col("null_rows").alias("failures")),
-                )
-            )
+        rows.append((m, "unique", c, _count_of(check_unique(tables.table(m), c))))
+    nulls = _null_counts_by_model(tables)
+    for m, c in NOT_NULL_TESTS:
+        rows.append((m, "not_null", c, nulls[(m, c)]))
     for child, fk, parent, pk in RELATIONSHIP_TESTS:
         orphans = check_relationships(tables.table(child), fk, tables.table(parent), pk)
-        rows.append(_test_row(child, "relationships", fk, _count(orphans, "failures")))
+        rows.append((child, "relationships", fk, _count_of(orphans)))
     for m, c, values in ACCEPTED_VALUES_TESTS:
-        bad = check_accepted_values(tables.table(m), c, values)
-        rows.append(_test_row(m, "accepted_values", c, _count(bad, "failures")))
+        rows.append((m, "accepted_values", c, _count_of(check_accepted_values(tables.table(m), c, values))))
     for name, (model, violations) in business_rules(tables, as_of).items():
-        rows.append(_test_row(model, name, None, _count(violations, "failures")))
-    return _union(rows).withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
+        rows.append((model, name, None, _count_of(violations)))
+    results = _table_of_values(
+        _session(tables),
+        [("model", "string"), ("test", "string"), ("column_name", "string"), ("failures", "bigint")],
+        rows,
     )
+    return results.withColumn("status", F.when(F.col("failures") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")))
 
 
 # ---------------------------------------------------------------------------
@@ -305,16 +331,10 @@ RAW_TO_MODELLED = {
 
 
 def _row_counts(raw: dict[str, DataFrame], tables: Tables, mapping: dict[str, str], alias: str) -> DataFrame:
-    spark = next(iter(raw.values())).sparkSession
-    return _union(
-        [
-            spark.range(1).select(
-                F.lit(name).alias("table_name"),
-                _count(raw[name], "n").scalar().alias("raw_rows"),
-                _count(tables.table(target), "n").scalar().alias(alias),
-            )
-            for name, target in mapping.items()
-        ]
+    return _table_of_values(
+        _session(tables),
+        [("table_name", "string"), ("raw_rows", "bigint"), (alias, "bigint")],
+        [(name, _count_of(raw[name]), _count_of(tables.table(target))) for name, target in mapping.items()],
     )
 
 
@@ -338,15 +358,16 @@ DUPLICATE_KEY_TABLES = [
 ]
 
 
+def _duplicate_count(df: DataFrame, key: str) -> Column:
+    return df.agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("d")).scalar()
+
+
 def duplicate_key_counts(tables: Tables) -> DataFrame:
     """Rows minus distinct non-NULL keys; every NULL-key row adds one."""
-    return _union(
-        [
-            tables.table(t)
-            .agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("duplicate_count"))
-            .select(F.lit(t).alias("table_name"), "duplicate_count")
-            for t, key in DUPLICATE_KEY_TABLES
-        ]
+    return _table_of_values(
+        _session(tables),
+        [("table_name", "string"), ("duplicate_count", "bigint")],
+        [(t, _duplicate_count(tables.table(t), key)) for t, key in DUPLICATE_KEY_TABLES],
     )
 
 
@@ -361,15 +382,17 @@ ORPHAN_CHECKS = [
 ]
 
 
+def _orphan_counts(tables: Tables) -> list[tuple[str, Column]]:
+    return [
+        (name, not_in_count(tables.table(child), fk, tables.table(parent), pk).scalar())
+        for name, child, fk, parent, pk in ORPHAN_CHECKS
+    ]
+
+
 def orphan_counts(tables: Tables) -> DataFrame:
     """Six ``NOT IN`` orphan counts between facts and their parents."""
-    return _union(
-        [
-            not_in_count(tables.table(child), fk, tables.table(parent), pk).select(
-                F.lit(name).alias("check_name"), "orphan_count"
-            )
-            for name, child, fk, parent, pk in ORPHAN_CHECKS
-        ]
+    return _table_of_values(
+        _session(tables), [("check_name", "string"), ("orphan_count", "bigint")], _orphan_counts(tables)
     )
 
 
@@ -387,22 +410,16 @@ WARNING_CHECKS = ("payment_not_positive", "quantity_not_positive", "refund_over_
 
 def quality_scorecard(tables: Tables, as_of: dt.date | None = None) -> DataFrame:
     """Fifteen graded checks: PASS at zero, else WARNING for three rules and FAIL for the rest."""
-    duplicates = (
-        duplicate_key_counts(tables)
-        .filter(F.col("table_name") != "fact_orders")
-        .select(
-            F.concat(F.lit("duplicate_"), F.regexp_replace(F.col("table_name"), r"^dim_(marketing_)?", ""))
-            .alias("check_name"),
-            F.col("duplicate_count").alias("violations"),
-        )
-    )
-    orphans = orphan_counts(tables).select("check_name", F.col("orphan_count").alias("violations"))
-    rules = business_rules(tables, as_of)
-    rule_rows = [
-        _count(rules[rule][1], "violations").select(F.lit(check).alias("check_name"), "violations")
-        for check, rule in SCORECARD_RULES.items()
+    names = {"dim_customers": "customers", "dim_products": "products", "dim_marketing_campaigns": "campaigns"}
+    rows = [
+        (f"duplicate_{names[t]}", _duplicate_count(tables.table(t), key))
+        for t, key in DUPLICATE_KEY_TABLES
+        if t in names
     ]
-    checks = _union([duplicates, orphans, *rule_rows])
+    rows += _orphan_counts(tables)
+    rules = business_rules(tables, as_of)
+    rows += [(check, _count_of(rules[rule][1])) for check, rule in SCORECARD_RULES.items()]
+    checks = _table_of_values(_session(tables), [("check_name", "string"), ("violations", "bigint")], rows)
     return checks.withColumn(
         "status",
         F.when(F.col("violations") == 0, F.lit("PASS"))

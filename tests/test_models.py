@@ -76,7 +76,7 @@ def tiny(spark):
              "refund_amount": D("30.00")},
         ],
     }
-    return ShopModel({name: _table(spark, name, raw[name]) for name in RAW_TABLES}, rank_buckets=2)
+    return ShopModel({name: _table(spark, name, raw[name]) for name in RAW_TABLES})
 
 
 def test_daily_revenue(tiny):

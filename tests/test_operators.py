@@ -78,19 +78,16 @@ def test_dedup_laws_on_sample(spark):
 
 
 def test_global_dense_rank_matches_single_window(spark):
-    values = [5, 3, 3, None, 9, 1, 9, 9, 0, None, 7, 2, 2, 2, 8, 4, 6] * 3
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    brute = df.withColumn(
-        "r", F.dense_rank().over(Window.orderBy(F.col("v").desc_nulls_last()))
-    ).select("id", F.col("r").cast("bigint"))
-    for buckets in (1, 3, 16):
-        got = global_dense_rank(df, "v", "r", descending=True, buckets=buckets).select("id", "r")
-        assert canonical_rows(got.collect()) == canonical_rows(brute.collect())
-    ascending = global_dense_rank(df, "v", "r", descending=False, buckets=4).select("id", "r")
-    brute_asc = df.withColumn("r", F.dense_rank().over(Window.orderBy(F.col("v").asc_nulls_last()))).select(
-        "id", F.col("r").cast("bigint")
+    # Ties, NULLs, negatives, zero, fractions and values spanning many buckets.
+    values = [5, 3, 3, None, 9, 1, 9, 9, 0, None, 7, 2, 2, 2, 8, 4, 6, -1, -1, -250, 0.5, 0.25, 10**12, 10**12 + 1]
+    df = spark.createDataFrame(
+        [(i, None if v is None else Decimal(str(v))) for i, v in enumerate(values * 3)], "id int, v decimal(18,2)"
     )
-    assert canonical_rows(ascending.collect()) == canonical_rows(brute_asc.collect())
+    for descending in (True, False):
+        order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
+        brute = df.withColumn("r", F.dense_rank().over(Window.orderBy(order))).select("id", F.col("r").cast("bigint"))
+        got = global_dense_rank(df, "v", "r", descending=descending).select("id", "r")
+        assert canonical_rows(got.collect()) == canonical_rows(brute.collect())
 
 
 def _brute_first(df, n, seed, tier=None):
