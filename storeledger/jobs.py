@@ -13,11 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.plans import analysis, dashboard, quality, reports
+from storeledger.plans import analysis, dashboard, marts, quality, reports
 from storeledger.plans.model import ShopModel
 from storeledger.sources.tables import read_raw_tables
 
-#: Reference day of the date rules when a job is run without one: the last
+#: As-of day of the date rules when a job is run without one: the last
 #: day of the order history the shop keeps (later orders are future-dated).
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
@@ -148,37 +148,37 @@ def fact_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue of non-cancelled orders: orders, gross, discount, tax, net, units, average."""
-    return shop_model(spark, source_dir).mart_daily_revenue
+    return marts.presented("mart_daily_revenue", shop_model(spark, source_dir).mart_daily_revenue)
 
 
 def mart_customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with orders, dense-ranked by lifetime value."""
-    return shop_model(spark, source_dir).mart_customer_lifetime_value
+    return marts.presented("mart_customer_lifetime_value", shop_model(spark, source_dir).mart_customer_lifetime_value)
 
 
 def mart_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product sales, cost, profit and processed-refund exposure (with the refund fan-out)."""
-    return shop_model(spark, source_dir).mart_product_performance
+    return marts.presented("mart_product_performance", shop_model(spark, source_dir).mart_product_performance)
 
 
 def product_performance_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product sales and refunded lines, each order flagged refunded once."""
-    return shop_model(spark, source_dir).product_performance_by_line
+    return marts.presented("product_performance_by_line", shop_model(spark, source_dir).product_performance_by_line)
 
 
 def mart_refund_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refunds per reason and status against store sales."""
-    return shop_model(spark, source_dir).mart_refund_analysis
+    return marts.presented("mart_refund_analysis", shop_model(spark, source_dir).mart_refund_analysis)
 
 
 def mart_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per carrier: shipments, completions, average days, delays and delay rate."""
-    return shop_model(spark, source_dir).mart_delivery_performance
+    return marts.presented("mart_delivery_performance", shop_model(spark, source_dir).mart_delivery_performance)
 
 
 def mart_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per campaign (organic included): orders, revenue and revenue per budget dollar."""
-    return shop_model(spark, source_dir).mart_campaign_performance
+    return marts.presented("mart_campaign_performance", shop_model(spark, source_dir).mart_campaign_performance)
 
 
 # business reports ----------------------------------------------------------
@@ -333,7 +333,7 @@ def rule_delivery_after_shipment(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def rule_order_not_future(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Orders dated after the reference day."""
+    """Orders dated after the as-of day."""
     return quality.rule_order_not_future(shop_model(spark, source_dir).fact_orders, as_of)
 
 
@@ -528,3 +528,10 @@ def sample_with_top_up(spark: SparkSession, source_dir: str, n: int = SAMPLE_SIZ
     from storeledger.operators.sampling import sample_with_top_up as sample
 
     return sample(shop_model(spark, source_dir).stg_orders, n, seed)
+
+
+def customer_churn_prediction(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Churn probability of every purchasing customer, from purchase frequency and return history."""
+    from storeledger.plans.churn import customer_churn_prediction as predict
+
+    return predict(shop_model(spark, source_dir).fact_orders, as_of)

@@ -48,7 +48,7 @@ def mart_daily_revenue(fact_orders: DataFrame) -> DataFrame:
         guarded_ratio(F.col("net_revenue"), count_as_decimal("total_orders"), 2).alias(
             "average_order_value"
         ),
-    ).orderBy(F.col("order_date").desc_nulls_first())
+    )
 
 
 def mart_customer_lifetime_value(dim_customers: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def mart_customer_lifetime_value(dim_customers: DataFrame) -> DataFrame:
         "is_repeat_customer",
     )
     ranked = global_dense_rank(buyers, "lifetime_value", "ltv_rank", descending=True)
-    return ranked.orderBy(F.col("lifetime_value").desc(), F.col("customer_id").asc_nulls_last())
+    return ranked
 
 
 PRODUCT_KEYS = ["product_id", "product_name", "category", "subcategory", "brand"]
@@ -145,7 +145,7 @@ def mart_product_performance(
         )
         .otherwise(F.lit(0).cast("decimal(18,4)"))
         .alias("refund_rate_by_unit"),
-    ).orderBy(F.col("net_revenue").desc_nulls_first(), F.col("product_id").asc_nulls_last())
+    )
 
 
 def product_performance_by_line(
@@ -199,7 +199,7 @@ def product_performance_by_line(
         )
         .otherwise(F.lit(0).cast("decimal(18,4)"))
         .alias("refund_rate_by_unit"),
-    ).orderBy(F.col("net_revenue").desc(), F.col("product_id").asc_nulls_last())
+    )
 
 
 def store_sales(fact_orders: DataFrame) -> DataFrame:
@@ -227,10 +227,6 @@ def mart_refund_analysis(fact_refunds: DataFrame, fact_orders: DataFrame) -> Dat
         ).alias("average_refund_amount"),
         sales.alias("total_store_sales"),
         guarded_ratio(F.col("total_refund_amount"), sales, 4).alias("refund_to_sales_ratio"),
-    ).orderBy(
-        F.col("total_refund_amount").desc_nulls_first(),
-        F.col("refund_reason").asc_nulls_last(),
-        F.col("refund_status").asc_nulls_last(),
     )
 
 
@@ -257,7 +253,7 @@ def mart_delivery_performance(fact_shipments: DataFrame) -> DataFrame:
         rounded_ratio(count_as_decimal("delayed_shipments"), count_as_decimal("total_shipments"), 4).alias(
             "delay_rate"
         ),
-    ).orderBy(F.col("delay_rate").desc_nulls_first(), F.col("shipping_provider").asc_nulls_last())
+    )
 
 
 CAMPAIGN_KEYS = ["campaign_id", "campaign_name", "channel", "budget", "start_date", "end_date"]
@@ -288,4 +284,28 @@ def mart_campaign_performance(dim_campaigns: DataFrame, fact_orders: DataFrame)
         "total_orders",
         "total_revenue",
         guarded_ratio(F.col("total_revenue"), F.col("budget"), 2).alias("campaign_roi"),
-    ).orderBy(F.col("total_revenue").desc(), F.col("campaign_id").asc_nulls_last())
+    )
+
+
+# How each mart is presented: its rows in report order.  The models above are
+# unordered, so marts feeding other reports never pay for a global sort; only
+# a mart that is shown or exported as it is gets ordered.
+def _presentation_order() -> dict[str, list]:
+    return {
+        "mart_daily_revenue": [F.col("order_date").desc_nulls_first()],
+        "mart_customer_lifetime_value": [F.col("lifetime_value").desc(), F.col("customer_id").asc_nulls_last()],
+        "mart_product_performance": [F.col("net_revenue").desc_nulls_first(), F.col("product_id").asc_nulls_last()],
+        "product_performance_by_line": [F.col("net_revenue").desc(), F.col("product_id").asc_nulls_last()],
+        "mart_refund_analysis": [
+            F.col("total_refund_amount").desc_nulls_first(),
+            F.col("refund_reason").asc_nulls_last(),
+            F.col("refund_status").asc_nulls_last(),
+        ],
+        "mart_delivery_performance": [F.col("delay_rate").desc_nulls_first(), F.col("shipping_provider").asc_nulls_last()],
+        "mart_campaign_performance": [F.col("total_revenue").desc(), F.col("campaign_id").asc_nulls_last()],
+    }
+
+
+def presented(name: str, mart: DataFrame) -> DataFrame:
+    """The mart in its report order."""
+    return mart.orderBy(*_presentation_order()[name])

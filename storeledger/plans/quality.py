@@ -3,8 +3,8 @@
 Checks report; they never remove rows.  Every function takes a ``tables``
 object with a ``table(name)`` method (the lazy ``ShopModel`` or the stored
 warehouse), so the same check runs on freshly built plans or on stored tables.
-Counting reports are unions of one-row aggregates: no result passes through
-the driver.
+Counting reports are one small plan whose values are scalar subqueries over
+the checked tables, so nothing but the counts reaches Spark's driver.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from storeledger.plans import quality, reports
+from storeledger.plans import marts, quality, reports
 from storeledger.plans.model import ShopModel
 from storeledger.schemas import RAW_TABLES, raw_schema
 from storeledger.sources.tables import read_raw_tables
@@ -98,7 +98,7 @@ def test_lifetime_value_counts_cancelled_orders(tiny):
 
 
 def test_product_performance_keeps_refund_fan_out(tiny):
-    rows = tiny.mart_product_performance.collect()
+    rows = marts.presented("mart_product_performance", tiny.mart_product_performance).collect()
     assert rows[0].product_id == "P3" and rows[0].net_revenue is None  # unsold first
     p = {r.product_id: r for r in rows}
     assert (p["P1"].total_units_sold, p["P1"].net_revenue, p["P1"].total_cost) == (4, D("43.20"), D("16.00"))
