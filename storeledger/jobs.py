@@ -405,7 +405,7 @@ def raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
     from storeledger.sources.load import raw_load as load
     from storeledger.sources.warehouse import Warehouse
 
-    warehouse = Warehouse.for_source(spark, source_dir)
+    warehouse = Warehouse.for_source(spark, source_dir, "raw_load")
     return load(spark, folder_manifest(source_dir), warehouse).results
 
 
@@ -416,16 +416,16 @@ def recent_ingestions(spark: SparkSession, source_dir: str) -> DataFrame:
     from storeledger.sources.load import recent_ingestions as recent
     from storeledger.sources.warehouse import RAW, Warehouse
 
-    warehouse = Warehouse.for_source(spark, source_dir)
+    warehouse = Warehouse.for_source(spark, source_dir, "recent_ingestions")
     load(spark, folder_manifest(source_dir), warehouse)
     return recent(warehouse.read(RAW, "ingestion_log"))
 
 
-def _built(spark: SparkSession, source_dir: str, upto: str):
+def _built(spark: SparkSession, source_dir: str, upto: str, job: str):
     from storeledger.plans import build
     from storeledger.sources.warehouse import Warehouse
 
-    warehouse = Warehouse.for_source(spark, source_dir)
+    warehouse = Warehouse.for_source(spark, source_dir, job)
     raw = read_raw_tables(spark, source_dir)
     counts = build.staging_build(raw, warehouse)
     if upto in ("star", "marts"):
@@ -437,24 +437,24 @@ def _built(spark: SparkSession, source_dir: str, upto: str):
 
 def staging_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the eight staged tables; one row per table with its row count."""
-    return _built(spark, source_dir, "staging")[1]
+    return _built(spark, source_dir, "staging", "staging_build")[1]
 
 
 def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store staging, then the four dimensions and five facts; their row counts."""
-    return _built(spark, source_dir, "star")[1]
+    return _built(spark, source_dir, "star", "star_schema_build")[1]
 
 
 def marts_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store staging, star schema and the six marts; the marts' row counts."""
-    return _built(spark, source_dir, "marts")[1]
+    return _built(spark, source_dir, "marts", "marts_build")[1]
 
 
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every layer, then count the fourteen stored star and mart tables."""
     from storeledger.plans.build import mart_row_counts as counts
 
-    return counts(_built(spark, source_dir, "marts")[0])
+    return counts(_built(spark, source_dir, "marts", "mart_row_counts")[0])
 
 
 def marts_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -463,7 +463,7 @@ def marts_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
     from storeledger.sources.export import marts_export as export
 
-    warehouse = _built(spark, source_dir, "marts")[0]
+    warehouse = _built(spark, source_dir, "marts", "marts_export")[0]
     return export(warehouse, os.path.join(warehouse.root, "exports")).results
 
 
@@ -473,7 +473,7 @@ def warehouse_build(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAU
     from storeledger.sources.load import folder_manifest
     from storeledger.sources.warehouse import Warehouse
 
-    warehouse = Warehouse.for_source(spark, source_dir)
+    warehouse = Warehouse.for_source(spark, source_dir, "warehouse_build")
     return run(spark, folder_manifest(source_dir), warehouse, as_of=as_of).tables
 
 
@@ -489,7 +489,7 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     from storeledger.sources.warehouse import Warehouse
     from storeledger.streaming.daily_revenue import STREAMED_TABLES, DailyRevenueStore, run_until_caught_up
 
-    store = DailyRevenueStore(spark, os.path.join(Warehouse.for_source(spark, source_dir).root, "streaming"))
+    store = DailyRevenueStore(spark, Warehouse.for_source(spark, source_dir, "streaming_daily_revenue").root)
     sources = {t: source_path(source_dir, t) for t in STREAMED_TABLES}
     return run_until_caught_up(spark, sources, store)
 

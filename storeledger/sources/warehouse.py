@@ -35,16 +35,18 @@ class Warehouse:
         self.root = root
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source_dir: str) -> Warehouse:
+    def for_source(cls, spark: SparkSession, source_dir: str, job: str | None = None) -> Warehouse:
         """The session warehouse's area for the raw tables of ``source_dir``.
 
         Each source folder gets its own area, so building two samples in one
-        session never mixes their tables.
+        session never mixes their tables; ``job`` gives a job an area of its
+        own inside it, so different jobs can run at the same time.
         """
         base = os.path.basename(os.path.normpath(source_dir)) or "source"
         slug = re.sub(r"[^A-Za-z0-9_.-]", "_", base)
         digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:8]
-        return cls(spark, os.path.join(warehouse_root(spark), f"{slug}-{digest}"))
+        root = os.path.join(warehouse_root(spark), f"{slug}-{digest}")
+        return cls(spark, os.path.join(root, job) if job else root)
 
     def path(self, namespace: str, table: str) -> str:
         return os.path.join(self.root, namespace, table)
@@ -61,9 +63,10 @@ class Warehouse:
         """Expose a stored table in the session catalog as ``namespace.table``."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         name = f"{namespace}.{table}"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{self.path(namespace, table)}'"
-        )
+        location = self.path(namespace, table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+        # The name follows the latest write, wherever an earlier run stored it.
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {name}")
 
     def read(self, namespace: str, table: str) -> DataFrame:
