@@ -9,7 +9,6 @@ bounded per-bucket tables of the rank and sampling operators.
 from __future__ import annotations
 
 import inspect
-import re
 
 import pytest
 
@@ -37,21 +36,43 @@ JOBS = sorted(
 )
 
 #: Window outputs over tables with a proven small size (one row per bucket).
-_BOUNDED_WINDOWS = ("__offset", "__before")
+_BOUNDED_WINDOWS = ("__rank_bucket", "__sample_bucket")
 
 
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _bracket_groups(text: str) -> int:
+    """Number of top-level ``[...]`` groups in ``text``."""
+    depth, groups = 0, 0
+    for ch in text:
+        if ch == "[":
+            if depth == 0:
+                groups += 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators printed as ``Window [functions], [order]``, i.e. without partition keys."""
+    found = []
+    for line in plan.splitlines():
+        at = line.find("Window [")
+        if at >= 0 and "WindowGroupLimit" not in line and _bracket_groups(line[at:]) == 2:
+            found.append(line.strip())
+    return found
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_shape(spark, name):
     plan = physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan, f"{name}: {forbidden}"
-    for line in plan.splitlines():
-        if re.search(r"\bWindow \[", line) and re.search(r"\], \[\], \[", line):
-            assert any(mark in line for mark in _BOUNDED_WINDOWS), f"{name}: unpartitioned window: {line.strip()}"
+    for line in unpartitioned_windows(plan):
+        assert any(mark in line for mark in _BOUNDED_WINDOWS), f"{name}: unpartitioned window: {line}"
 
 
 def test_check_detects_a_single_partition_window(spark):
@@ -59,9 +80,6 @@ def test_check_detects_a_single_partition_window(spark):
     from pyspark.sql import functions as F
 
     bad = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
-    lines = [
-        line
-        for line in physical_plan(bad).splitlines()
-        if re.search(r"\bWindow \[", line) and re.search(r"\], \[\], \[", line)
-    ]
-    assert lines
+    assert unpartitioned_windows(physical_plan(bad))
+    good = spark.range(10).withColumn("r", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    assert not unpartitioned_windows(physical_plan(good))
