@@ -192,3 +192,29 @@ def test_daily_job_exports_only_when_every_test_passes(spark):
     assert {t for t, f in flags.items() if f} == set(EXPORTED_TABLES)
     scorecard = warehouse.read("reports", "quality_scorecard").collect()
     assert len(scorecard) == 15
+
+
+def test_file_scans_and_materialize(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from storeledger.sources.files import csv_scan_inferred, csv_scan_typed, materialize
+
+    raw = read_raw_tables(spark, data_dir("sf0.001"))
+    work = tempfile.mkdtemp(prefix="scan-")
+    refunds = raw["refunds"]
+    path = _write_csv(spark, refunds.select(*reversed(refunds.columns)), os.path.join(work, "refunds"))
+    typed = csv_scan_typed(spark, path, raw_schema("refunds"))
+    assert typed.schema == raw_schema("refunds")
+    assert canonical_rows(typed.collect()) == canonical_rows(refunds.collect())
+    # A made-up unconvertible amount fails the typed read.
+    bad = _write_csv(spark, refunds.limit(3).withColumn("refund_amount", F.lit("n/a")), os.path.join(work, "bad"))
+    with pytest.raises(PySparkException):
+        csv_scan_typed(spark, bad, raw_schema("refunds")).collect()
+    inferred = csv_scan_inferred(spark, path)
+    assert inferred.count() == refunds.count()
+    assert csv_scan_inferred(spark, os.path.join(work, "absent"), optional=True) is None
+    view = materialize(refunds, "refunds_view", "view")
+    assert spark.table("refunds_view").count() == view.count()
+    stored = materialize(refunds, "refunds_copy", "table", _fresh_warehouse(spark))
+    assert canonical_rows(stored.collect()) == canonical_rows(refunds.collect())
