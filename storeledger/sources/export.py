@@ -4,7 +4,7 @@ Tables are exported in the given order; the export stops at the first table
 that cannot be read or written, and reports what it wrote.  Each folder is
 replaced in full and holds every row and column with a header line, so
 reading it back with the header gives the same rows.  Rows written are
-observed during the write.
+counted on the stored table that was exported.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from storeledger.schemas import ddl_schema
 from storeledger.sources.warehouse import MARTS, Warehouse
@@ -40,19 +39,16 @@ class ExportOutcome:
     error: str | None
 
 
-def export_csv(df: DataFrame, folder: str) -> int:
-    """Write ``df`` as CSV with a header into ``folder`` (replacing it); returns rows written."""
-    observation = Observation(os.path.basename(folder) or "export")
+def export_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as CSV with a header into ``folder``, replacing it."""
     (
-        df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", True)
         # Keep padded values as they are: the CSV writer trims them by default.
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
-    return int(observation.get["rows"])
 
 
 def marts_export(
@@ -62,7 +58,9 @@ def marts_export(
     written, error = [], None
     for table in tables:
         try:
-            rows = export_csv(warehouse.read(MARTS, table), os.path.join(out_dir, table))
+            stored = warehouse.read(MARTS, table)
+            export_csv(stored, os.path.join(out_dir, table))
+            rows = stored.count()
         except Exception as exc:  # stop at the first table that cannot be read or written
             error = f"{table}: {str(exc).splitlines()[0][:500]}"
             break

@@ -4,8 +4,8 @@ A ``Warehouse`` is a root folder; every table lives at
 ``<root>/<namespace>/<table>`` and is also registered in the session catalog
 as ``<namespace>.<table>`` so that ``spark.sql`` and ``spark.table`` see it.
 Writes replace a table in full (``overwrite``), so re-running a build gives
-the same tables, and the row count of each write is observed during the write
-itself instead of by a second scan.  Stored tables also cut the lineage
+the same tables; the row count of each write is read from the stored Parquet
+files, which needs no column data.  Stored tables also cut the lineage
 between build steps: a lost executor only recomputes the current step.
 """
 
@@ -15,8 +15,7 @@ import hashlib
 import os
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from storeledger.session import warehouse_root
@@ -53,11 +52,10 @@ class Warehouse:
 
     def write(self, df: DataFrame, namespace: str, table: str, mode: str = "overwrite") -> int:
         """Store ``df`` as ``namespace.table`` (replacing it by default); returns rows written."""
-        observation = Observation(f"{namespace}.{table}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode(mode).parquet(self.path(namespace, table))
+        df.write.mode(mode).parquet(self.path(namespace, table))
         self.register(namespace, table)
-        return int(observation.get["rows"])
+        # Counting the stored files reads no columns, only Parquet row groups.
+        return self.read(namespace, table).count()
 
     def register(self, namespace: str, table: str) -> None:
         """Expose a stored table in the session catalog as ``namespace.table``."""

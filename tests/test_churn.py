@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from storeledger.plans.churn import FEATURES, churn_labels, customer_features, t
 from storeledger.plans.model import ShopModel
 from storeledger.sources.tables import read_raw_tables
 from storeledger.jobs import customer_churn_prediction
+from storeledger.sources.warehouse import Warehouse
 
 from conftest import data_dir
 
@@ -42,6 +44,8 @@ def test_features_and_labels_by_hand(spark):
 
 
 def test_held_out_quality_and_scores(spark):
+    # A stored write earlier in the same session must not break model training or evaluation.
+    Warehouse(spark, tempfile.mkdtemp(prefix="churn-probe-")).write(spark.range(3), "marts", "probe")
     model = ShopModel(read_raw_tables(spark, data_dir("sf0.01")))
     churn = train_churn_model(model.fact_orders, dt.date(2025, 12, 31))
     assert churn.held_out_rows > 100
