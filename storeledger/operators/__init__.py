@@ -1 +1,5 @@
-"""Table operators that Spark has no single built-in for: keep-first dedup, global dense rank, seeded samples, point-in-range attribution, line pricing and data checks."""
+"""Table operators Spark has no single built-in for.
+
+Keep-first deduplication, global dense rank, seeded exact samples,
+point-in-range campaign attribution, line pricing and data checks.
+"""

@@ -108,7 +108,8 @@ def mart_row_counts(warehouse: Warehouse) -> DataFrame:
     for name in COUNTED_TABLES:
         df = warehouse.try_read(MARTS, name)
         if df is None:
-            frames.append(spark.range(1).select(F.lit(name).alias("table_name"), F.lit(None).cast("bigint").alias("row_count")))
+            missing = F.lit(None).cast("bigint").alias("row_count")
+            frames.append(spark.range(1).select(F.lit(name).alias("table_name"), missing))
         else:
             frames.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
     result = frames[0]

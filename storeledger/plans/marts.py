@@ -294,14 +294,20 @@ def _presentation_order() -> dict[str, list]:
     return {
         "mart_daily_revenue": [F.col("order_date").desc_nulls_first()],
         "mart_customer_lifetime_value": [F.col("lifetime_value").desc(), F.col("customer_id").asc_nulls_last()],
-        "mart_product_performance": [F.col("net_revenue").desc_nulls_first(), F.col("product_id").asc_nulls_last()],
+        "mart_product_performance": [
+            F.col("net_revenue").desc_nulls_first(),
+            F.col("product_id").asc_nulls_last(),
+        ],
         "product_performance_by_line": [F.col("net_revenue").desc(), F.col("product_id").asc_nulls_last()],
         "mart_refund_analysis": [
             F.col("total_refund_amount").desc_nulls_first(),
             F.col("refund_reason").asc_nulls_last(),
             F.col("refund_status").asc_nulls_last(),
         ],
-        "mart_delivery_performance": [F.col("delay_rate").desc_nulls_first(), F.col("shipping_provider").asc_nulls_last()],
+        "mart_delivery_performance": [
+            F.col("delay_rate").desc_nulls_first(),
+            F.col("shipping_provider").asc_nulls_last(),
+        ],
         "mart_campaign_performance": [F.col("total_revenue").desc(), F.col("campaign_id").asc_nulls_last()],
     }
 

@@ -71,7 +71,10 @@ class ShopModel:
 
     @cached_property
     def stg_marketing_campaigns(self) -> DataFrame:
-        return self._pick("stg_marketing_campaigns", lambda: staging.stg_marketing_campaigns(self.raw["marketing_campaigns"]))
+        return self._pick(
+            "stg_marketing_campaigns",
+            lambda: staging.stg_marketing_campaigns(self.raw["marketing_campaigns"]),
+        )
 
     # intermediate ----------------------------------------------------------
     @cached_property
@@ -80,11 +83,17 @@ class ShopModel:
 
     @cached_property
     def int_customer_orders(self) -> DataFrame:
-        return self._pick("int_customer_orders", lambda: intermediate.int_customer_orders(self.stg_orders, self.int_order_revenue))
+        return self._pick(
+            "int_customer_orders",
+            lambda: intermediate.int_customer_orders(self.stg_orders, self.int_order_revenue),
+        )
 
     @cached_property
     def int_delivery_metrics(self) -> DataFrame:
-        return self._pick("int_delivery_metrics", lambda: intermediate.int_delivery_metrics(self.stg_shipments))
+        return self._pick(
+            "int_delivery_metrics",
+            lambda: intermediate.int_delivery_metrics(self.stg_shipments),
+        )
 
     @cached_property
     def int_refund_metrics(self) -> DataFrame:
@@ -93,7 +102,10 @@ class ShopModel:
     # star ------------------------------------------------------------------
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self._pick("dim_customers", lambda: star.dim_customers(self.stg_customers, self.int_customer_orders))
+        return self._pick(
+            "dim_customers",
+            lambda: star.dim_customers(self.stg_customers, self.int_customer_orders),
+        )
 
     @cached_property
     def dim_products(self) -> DataFrame:
@@ -110,15 +122,24 @@ class ShopModel:
 
     @cached_property
     def dim_marketing_campaigns(self) -> DataFrame:
-        return self._pick("dim_marketing_campaigns", lambda: star.dim_marketing_campaigns(self.stg_marketing_campaigns))
+        return self._pick(
+            "dim_marketing_campaigns",
+            lambda: star.dim_marketing_campaigns(self.stg_marketing_campaigns),
+        )
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self._pick("fact_orders", lambda: star.fact_orders(self.stg_orders, self.int_order_revenue, self.int_refund_metrics))
+        return self._pick(
+            "fact_orders",
+            lambda: star.fact_orders(self.stg_orders, self.int_order_revenue, self.int_refund_metrics),
+        )
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return self._pick("fact_order_items", lambda: star.fact_order_items(self.stg_order_items, self.stg_orders))
+        return self._pick(
+            "fact_order_items",
+            lambda: star.fact_order_items(self.stg_order_items, self.stg_orders),
+        )
 
     @cached_property
     def fact_payments(self) -> DataFrame:
@@ -126,7 +147,10 @@ class ShopModel:
 
     @cached_property
     def fact_shipments(self) -> DataFrame:
-        return self._pick("fact_shipments", lambda: star.fact_shipments(self.int_delivery_metrics, self.stg_orders))
+        return self._pick(
+            "fact_shipments",
+            lambda: star.fact_shipments(self.int_delivery_metrics, self.stg_orders),
+        )
 
     @cached_property
     def fact_refunds(self) -> DataFrame:
@@ -139,27 +163,45 @@ class ShopModel:
 
     @cached_property
     def mart_customer_lifetime_value(self) -> DataFrame:
-        return self._pick("mart_customer_lifetime_value", lambda: marts.mart_customer_lifetime_value(self.dim_customers))
+        return self._pick(
+            "mart_customer_lifetime_value",
+            lambda: marts.mart_customer_lifetime_value(self.dim_customers),
+        )
 
     @cached_property
     def mart_product_performance(self) -> DataFrame:
-        return self._pick("mart_product_performance", lambda: marts.mart_product_performance(self.dim_products, self.fact_order_items, self.fact_refunds))
+        return self._pick(
+            "mart_product_performance",
+            lambda: marts.mart_product_performance(self.dim_products, self.fact_order_items, self.fact_refunds),
+        )
 
     @cached_property
     def product_performance_by_line(self) -> DataFrame:
-        return self._pick("product_performance_by_line", lambda: marts.product_performance_by_line(self.dim_products, self.fact_order_items, self.stg_refunds))
+        return self._pick(
+            "product_performance_by_line",
+            lambda: marts.product_performance_by_line(self.dim_products, self.fact_order_items, self.stg_refunds),
+        )
 
     @cached_property
     def mart_refund_analysis(self) -> DataFrame:
-        return self._pick("mart_refund_analysis", lambda: marts.mart_refund_analysis(self.fact_refunds, self.fact_orders))
+        return self._pick(
+            "mart_refund_analysis",
+            lambda: marts.mart_refund_analysis(self.fact_refunds, self.fact_orders),
+        )
 
     @cached_property
     def mart_delivery_performance(self) -> DataFrame:
-        return self._pick("mart_delivery_performance", lambda: marts.mart_delivery_performance(self.fact_shipments))
+        return self._pick(
+            "mart_delivery_performance",
+            lambda: marts.mart_delivery_performance(self.fact_shipments),
+        )
 
     @cached_property
     def mart_campaign_performance(self) -> DataFrame:
-        return self._pick("mart_campaign_performance", lambda: marts.mart_campaign_performance(self.dim_marketing_campaigns, self.fact_orders))
+        return self._pick(
+            "mart_campaign_performance",
+            lambda: marts.mart_campaign_performance(self.dim_marketing_campaigns, self.fact_orders),
+        )
 
     def table(self, name: str) -> DataFrame:
         """Any staged, intermediate, star or mart table by name."""

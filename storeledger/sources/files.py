@@ -67,7 +67,9 @@ def jdbc_table_scan(
     )
 
 
-def jdbc_table_append(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 10_000) -> None:
+def jdbc_table_append(
+    df: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 10_000
+) -> None:
     """Append ``df`` to a JDBC table in batched inserts from every partition."""
     df.write.mode("append").option("batchsize", batch_size).jdbc(url, table, properties=properties)
 

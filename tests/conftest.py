@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,7 +28,10 @@ def spark() -> SparkSession:
         "local[4]",
         app_name="storeledger-tests",
         shuffle_partitions=4,
-        extra_conf={"spark.driver.memory": "4g", "spark.sql.adaptive.coalescePartitions.enabled": "true"},
+        extra_conf={
+            "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="storeledger-test-warehouse-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
