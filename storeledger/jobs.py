@@ -535,3 +535,9 @@ def customer_churn_prediction(spark: SparkSession, source_dir: str, as_of: dt.da
     from storeledger.plans.churn import customer_churn_prediction as predict
 
     return predict(shop_model(spark, source_dir).fact_orders, as_of)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose successful payments differ from their net revenue, under- or overpaid."""
+    model = shop_model(spark, source_dir)
+    return analysis.payment_reconciliation(model.fact_orders, model.fact_payments)

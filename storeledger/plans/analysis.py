@@ -52,3 +52,34 @@ def delivery_delay_refund_lift(fact_shipments: DataFrame, fact_refunds: DataFram
         "refund_rate",
         F.when(base > 0, F.col("refund_rate") / base).alias("lift"),
     ).orderBy("is_delayed")
+
+
+def payment_reconciliation(fact_orders: DataFrame, fact_payments: DataFrame) -> DataFrame:
+    """Orders whose successful payments do not add up to their net revenue.
+
+    Payments are summed per order first (successful amounts, and counts of
+    successful and failed attempts), then joined to the order fact, so the
+    join is one row per order.  One row per order row with a difference:
+    order_id, order_status, net_revenue, paid_amount (0.00 without a
+    successful payment), difference = paid - net revenue, the attempt counts,
+    and ``reconciliation`` 'underpaid' or 'overpaid'.  Cancelled orders are
+    included: a cancelled order that was charged shows up as overpaid.
+    """
+    per_order = fact_payments.groupBy("order_id").agg(
+        F.sum(F.when(F.col("payment_status") == "success", F.col("payment_amount"))).alias("paid"),
+        F.count_if(F.coalesce(F.col("payment_status") == "success", F.lit(False))).alias("successful_payments"),
+        F.count_if(F.coalesce(F.col("payment_status") == "failed", F.lit(False))).alias("failed_payments"),
+    )
+    joined = fact_orders.select("order_id", "order_status", "net_revenue").join(per_order, "order_id", "left")
+    paid = F.coalesce(F.col("paid"), F.lit(0)).cast("decimal(18,2)")
+    difference = (paid - F.col("net_revenue")).cast("decimal(18,2)")
+    return joined.select(
+        "order_id",
+        "order_status",
+        "net_revenue",
+        paid.alias("paid_amount"),
+        difference.alias("difference"),
+        F.coalesce(F.col("successful_payments"), F.lit(0).cast("bigint")).alias("successful_payments"),
+        F.coalesce(F.col("failed_payments"), F.lit(0).cast("bigint")).alias("failed_payments"),
+        F.when(difference < 0, F.lit("underpaid")).otherwise(F.lit("overpaid")).alias("reconciliation"),
+    ).filter(F.col("difference") != 0)
