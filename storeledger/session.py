@@ -9,7 +9,6 @@ and the hot product), and a shuffle width that the caller sizes to the cluster.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,25 +40,7 @@ def build_session(
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
-    return spark
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when unset.
-
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    it is.  Local sessions (tests, a laptop) without one get a fresh folder.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="storeledger-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return builder.getOrCreate()
 
 
 def warehouse_root(spark: SparkSession) -> str:
