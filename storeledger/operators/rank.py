@@ -15,7 +15,8 @@ nothing extra), and the distinct values are ranked in parallel:
 2. Values are ranked inside their bucket, and offset by the number of
    distinct values in all buckets before it (a running sum over the small
    per-bucket table, which is broadcast).
-3. Ranks are joined back to the rows on the value.
+3. Ranks, plus one row ranking NULL last, are joined back to the rows on the
+   value (NULL-safe).
 """
 
 from __future__ import annotations
@@ -58,10 +59,12 @@ def global_dense_rank(df: DataFrame, value_col: str, rank_col: str, descending:
     ranks = local.join(F.broadcast(offsets), _B).select(
         _V, (F.col("__offset") + F.col("__local")).cast("bigint").alias(rank_col)
     )
-    null_rank = (values.agg(F.count(F.lit(1)).alias("n")).scalar() + 1).cast("bigint")
-
-    joined = df.join(ranks, df[value_col] == ranks[_V], "left")
-    return joined.select(
-        *[df[c] for c in df.columns],
-        F.when(df[value_col].isNull(), null_rank).otherwise(F.col(rank_col)).alias(rank_col),
+    # NULL ranks after every value: one more row, keyed by NULL, from the bucket counts.
+    value_type = df.schema[value_col].dataType
+    null_row = counts.agg((F.coalesce(F.sum("__n"), F.lit(0)) + 1).cast("bigint").alias(rank_col)).select(
+        F.lit(None).cast(value_type).alias(_V), rank_col
     )
+    ranks = ranks.unionByName(null_row)
+
+    joined = df.join(ranks, df[value_col].eqNullSafe(ranks[_V]), "left")
+    return joined.select(*[df[c] for c in df.columns], F.col(rank_col))
