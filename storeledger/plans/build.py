@@ -1,7 +1,7 @@
 """Stored builds: staging, star schema, marts and the daily end-to-end job.
 
-Each layer is written once to the warehouse and the next layer is built from
-what was stored, so a dimension read by six models is computed once, every
+Each layer is written once to the warehouse (its independent tables side by
+side) and the next layer is built from what was stored, so a dimension read by six models is computed once, every
 layer cuts the lineage of the next, and a rerun over the same raw tables
 rewrites identical tables.  Data tests run on the stored tables before any
 export, and a failed load or test marks the run failed.
@@ -76,8 +76,8 @@ class StoredTables:
 def staging_build(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Store the eight staged tables; returns (table_name, row_count)."""
     model = ShopModel(raw)
-    counts = [(name, warehouse.write(model.table(name), STAGING, name)) for name in STAGING_MODELS]
-    return _counts_frame(warehouse.spark, counts)
+    counts = warehouse.write_many({name: model.table(name) for name in STAGING_MODELS}, STAGING)
+    return _counts_frame(warehouse.spark, list(counts.items()))
 
 
 def star_schema_build(
@@ -87,18 +87,19 @@ def star_schema_build(
 ) -> DataFrame:
     """Store the four dimensions and five facts, built from the stored staged tables."""
     model = stored_model(raw, warehouse, upto="staging")
-    counts = []
-    for name in STAR_TABLES:
-        df = model.dim_date(*calendar) if (name == "dim_date" and calendar) else model.table(name)
-        counts.append((name, warehouse.write(df, MARTS, name)))
-    return _counts_frame(warehouse.spark, counts)
+    frames = {
+        name: model.dim_date(*calendar) if (name == "dim_date" and calendar) else model.table(name)
+        for name in STAR_TABLES
+    }
+    counts = warehouse.write_many(frames, MARTS)
+    return _counts_frame(warehouse.spark, list(counts.items()))
 
 
 def marts_build(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Store the six reporting marts, built from the stored star schema."""
     model = stored_model(raw, warehouse, upto="marts")
-    counts = [(name, warehouse.write(model.table(name), MARTS, name)) for name in MART_TABLES]
-    return _counts_frame(warehouse.spark, counts)
+    counts = warehouse.write_many({name: model.table(name) for name in MART_TABLES}, MARTS)
+    return _counts_frame(warehouse.spark, list(counts.items()))
 
 
 def mart_row_counts(warehouse: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -50,6 +51,25 @@ class Warehouse:
     def path(self, namespace: str, table: str) -> str:
         return os.path.join(self.root, namespace, table)
 
+    def write_many(self, frames: dict[str, DataFrame], namespace: str, parallelism: int = 4) -> dict[str, int]:
+        """Store several independent tables at once; returns rows written per table.
+
+        The writes are independent Spark jobs, so they are submitted from a
+        few threads and run side by side; catalog registration stays serial.
+        """
+        def store(item: tuple[str, DataFrame]) -> str:
+            name, df = item
+            df.write.mode("overwrite").parquet(self.path(namespace, name))
+            return name
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(store, frames.items()))
+        for name in frames:
+            self.register(namespace, name)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            counts = list(pool.map(lambda name: self.read(namespace, name).count(), frames))
+        return dict(zip(frames, counts))
+
     def write(self, df: DataFrame, namespace: str, table: str, mode: str = "overwrite") -> int:
         """Store ``df`` as ``namespace.table`` (replacing it by default); returns rows written."""
         df.write.mode(mode).parquet(self.path(namespace, table))
@@ -59,13 +79,16 @@ class Warehouse:
 
     def register(self, namespace: str, table: str) -> None:
         """Expose a stored table in the session catalog as ``namespace.table``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        if not self.spark.catalog.databaseExists(namespace):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         name = f"{namespace}.{table}"
         location = self.path(namespace, table)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
-        # The name follows the latest write, wherever an earlier run stored it.
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        self.spark.sql(f"REFRESH TABLE {name}")
+        if self.spark.catalog.tableExists(table, namespace):
+            # The name follows the latest write, wherever an earlier run stored it;
+            # moving the location also drops any cached listing of the old files.
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
     def read(self, namespace: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(namespace, table))
