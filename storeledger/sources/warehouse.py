@@ -83,7 +83,7 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         name = f"{namespace}.{table}"
         location = self.path(namespace, table)
-        if self.spark.catalog.tableExists(table, namespace):
+        if self.spark.catalog.tableExists(name):
             # The name follows the latest write, wherever an earlier run stored it;
             # moving the location also drops any cached listing of the old files.
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
