@@ -4,6 +4,7 @@
     python -m storeledger run mart_daily_revenue /data/shop --show 20
     python -m storeledger run fact_orders /data/shop --out /data/out/fact_orders
     python -m storeledger daily /data/shop --as-of 2025-12-31
+    python -m storeledger daily /data/csv_drop --format csv     # <table>.csv files with a header
 
 ``daily`` exits with status 1 when a table failed to load or a data test
 failed (nothing is exported then).
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     daily = sub.add_parser("daily", help="load, stage, model, test, export and report")
     daily.add_argument("source_dir")
     daily.add_argument("--as-of", type=dt.date.fromisoformat, default=jobs.DEFAULT_AS_OF)
+    daily.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the raw files")
     parser.add_argument("--master", default=None, help="Spark master (default: the session's)")
     args = parser.parse_args(argv)
 
@@ -63,7 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     from storeledger.sources.warehouse import Warehouse
 
     warehouse = Warehouse.for_source(spark, args.source_dir)
-    outcome = warehouse_build(spark, folder_manifest(args.source_dir), warehouse, as_of=args.as_of)
+    manifest = folder_manifest(args.source_dir, args.format)
+    outcome = warehouse_build(spark, manifest, warehouse, as_of=args.as_of)
     outcome.tables.show(20, truncate=False)
     print(outcome.message)
     return 0 if outcome.ok else 1
