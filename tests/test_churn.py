@@ -24,6 +24,7 @@ SCHEMA = (
 
 def test_features_and_labels_by_hand(spark):
     day = dt.date
+    # Made-up orders of three customers (and one without a customer).
     rows = [
         ("O1", "C1", day(2025, 1, 1), "completed", D("10.00"), D("0.00"), False),
         ("O2", "C1", day(2025, 3, 1), "returned", D("30.00"), D("30.00"), True),

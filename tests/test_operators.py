@@ -39,6 +39,7 @@ def test_title_case_runs_of_letters_and_digits(spark):
 
 
 def test_dedup_keeps_latest_with_null_first_and_is_stable(spark):
+    # Made-up raw orders: re-sent versions, padded and NULL ids, exact repeats.
     rows = [
         ("O1", "C1", dt.date(2024, 1, 1), "completed", None),
         ("O1", "C1", dt.date(2023, 12, 31), "cancelled", None),
@@ -143,6 +144,7 @@ def test_attribute_campaigns_is_seeded_and_picks_running_campaigns(spark):
 
 
 def test_price_order_lines_rounds_half_away_from_zero(spark):
+    # Made-up order lines chosen to land on rounding edges.
     rows = [
         ("L1", "O1", 2, Decimal("10.00"), Decimal("0.00")),  # 20.00 -> tax 1.60
         ("L2", "O1", 1, Decimal("0.63"), Decimal("0.00")),  # 0.0504 -> 0.05

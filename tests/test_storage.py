@@ -45,7 +45,7 @@ def test_csv_load_matches_columns_by_name_and_rejects_bad_tables(spark):
     # A value that does not convert fails its table (made-up bad amount).
     bad_amount = raw["payments"].limit(5).withColumn("payment_amount", F.lit("twelve"))
     bad = _write_csv(spark, bad_amount, os.path.join(work, "payments"))
-    # A string over its limit fails its table.
+    # A string over its limit fails its table (a made-up 101-character carrier name).
     long_reason = raw["shipments"].limit(3).withColumn("shipping_provider", F.lit("x" * 101))
     too_long = _write_csv(spark, long_reason, os.path.join(work, "shipments"))
     manifest = [
