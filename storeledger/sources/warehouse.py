@@ -83,12 +83,15 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         name = f"{namespace}.{table}"
         location = self.path(namespace, table)
-        if self.spark.catalog.tableExists(name):
-            # The name follows the latest write, wherever an earlier run stored it;
-            # moving the location also drops any cached listing of the old files.
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        if not self.spark.catalog.tableExists(name):
+            try:
+                self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+                return
+            except AnalysisException:
+                pass  # created meanwhile by another job of this session: move it below
+        # The name follows the latest write, wherever an earlier run stored it;
+        # moving the location also drops any cached listing of the old files.
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
 
     def read(self, namespace: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(namespace, table))
