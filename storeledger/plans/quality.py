@@ -21,7 +21,6 @@ from storeledger.operators.checks import (
     check_relationships,
     check_unique,
     not_in_count,
-    null_counts,
 )
 
 
