@@ -176,3 +176,30 @@ def test_not_in_count_null_rules(spark):
     assert not_in_count(child, "k", parent, "k").first()[0] == 1
     assert not_in_count(child, "k", with_null, "k").first()[0] == 0
     assert not_in_count(child, "k", empty, "k").first()[0] == 3
+
+
+def test_checks_fire_on_dirty_rows_and_stay_silent_on_clean_ones(spark):
+    from storeledger.operators.checks import (
+        check_accepted_values,
+        check_not_null,
+        check_relationships,
+        check_unique,
+        null_counts,
+    )
+
+    # Made-up keys: a repeat, padding, a tab-ended status and NULLs.
+    dirty = spark.createDataFrame(
+        [("A", "ok"), ("A", "ok"), (" A", "bad\t"), (None, None), (None, "ok")], "k string, status string"
+    )
+    clean = spark.createDataFrame([("A", "ok"), ("B", "ok")], "k string, status string")
+    parent = spark.createDataFrame([("A",), (None,)], "k string")
+
+    assert [(r.value, r.occurrences) for r in check_unique(dirty, "k").collect()] == [("A", 2)]
+    assert check_unique(clean, "k").count() == 0
+    assert check_not_null(dirty, "k").count() == 2 and check_not_null(clean, "k").count() == 0
+    assert {r.column_name: r.null_rows for r in null_counts(dirty, ["k", "status"]).collect()} == {"k": 2, "status": 1}
+    assert [r.k for r in check_relationships(dirty, "k", parent, "k").collect()] == [" A"]
+    assert check_relationships(clean.filter("k = 'A'"), "k", parent, "k").count() == 0
+    bad = check_accepted_values(dirty, "status", ["ok"]).collect()
+    assert [(r.value, r.occurrences) for r in bad] == [("bad\t", 1)]
+    assert check_accepted_values(clean, "status", ["ok"]).count() == 0
