@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.grouping import groups_by_shared_keys
+from storeledger.llm.storage import broadcast_if_small
 
 BANDS, ROWS = 7, 3
 
@@ -43,6 +44,7 @@ def _signatures(lines: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets of five-character shingles have the Jaccard similarity asked for."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = broadcast_if_small(ids)
     texts = lines.select("id", "line").join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
     shingles = F.expr("array_distinct(regexp_extract_all(concat(line, '    '), '(?s)(?=(.{5}))', 1))")
     items = texts.select("id", shingles.alias("s"))

@@ -25,7 +25,9 @@ def groups_by_shared_keys(
     stay in different groups after that are verified against each other, so a key
     held by many copies costs one link for each copy, and no link is lost.
     """
-    met = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # the sizes are read here too, so that both uses of ``keyed`` are alike and share one shuffle
+    met = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.max("n").alias("most"))
+    met = met.where("first < last and most > 0")
     met = checkpointed(keyed.join(met.select("key", "first"), "key"))
 
     sizes_fit = f"100 * least(n, m) >= {percent} * greatest(n, m)"

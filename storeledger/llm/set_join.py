@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.grouping import groups_by_shared_keys
-from storeledger.llm.storage import checkpointed
+from storeledger.llm.storage import broadcast_if_small, checkpointed
 from storeledger.llm.text import LOWER, mix, text_chunks, windows, words
 
 
@@ -104,6 +104,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = broadcast_if_small(ids)
     items = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(sets, "id long, items binary")
     left = items.select(F.col("id").alias("a"), F.col("items").alias("x"))
     right = items.select(F.col("id").alias("b"), F.col("items").alias("y"))

@@ -5,6 +5,10 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Tables of ids are broadcast up to this number of rows (8 bytes each), and joined by a shuffle beyond.
+BROADCAST_IDS = 2_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -23,3 +27,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """Mark a table of ids for a broadcast if it is counted to be small enough."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
