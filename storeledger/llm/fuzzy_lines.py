@@ -46,11 +46,11 @@ def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     ids = broadcast_if_small(ids)
     texts = lines.select("id", "line").join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
-    shingles = F.expr("array_distinct(regexp_extract_all(concat(line, '    '), '(?s)(?=(.{5}))', 1))")
-    items = texts.select("id", shingles.alias("s"))
-    both = pairs.join(items.select(F.col("id").alias("a"), F.col("s").alias("x")), "a").join(
-        items.select(F.col("id").alias("b"), F.col("s").alias("y")), "b"
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"
     )
+    shingles = lambda c: F.expr(f"array_distinct(regexp_extract_all(concat({c}, '    '), '(?s)(?=(.{{5}}))', 1))")
+    both = both.select("a", "b", shingles("x").alias("x"), shingles("y").alias("y"))
     both = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common"))
     return both.where(f"100 * common >= {percent} * (total - common)").select("a", "b")
 

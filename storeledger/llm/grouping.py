@@ -21,19 +21,23 @@ def groups_by_shared_keys(
     rule out a similarity of ``percent`` hundredths are never verified. Returns
     ``node``, ``component`` for the items that have a link.
 
-    Each item is first verified against the smallest one of its key. Only items that
-    stay in different groups after that are verified against each other, so a key
-    held by many copies costs one link for each copy, and no link is lost.
+    Each item is first verified against the most central one of its key, the one that
+    shares its keys with most others, as an original does among its edited copies. Only
+    items that stay in different groups after that are verified against each other,
+    so a key held by many copies costs one link for each, and no link is lost.
     """
     # the sizes are read here too, so that both uses of ``keyed`` are alike and share one shuffle
-    met = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.max("n").alias("most"))
-    met = met.where("first < last and most > 0")
-    met = checkpointed(keyed.join(met.select("key", "first"), "key"))
+    met = keyed.groupBy("key").agg(F.count("*").alias("held"), F.max("n").alias("most")).where("held > 1 and most > 0")
+    met = checkpointed(keyed.join(met.select("key", "held"), "key"))
+    central = met.groupBy("id").agg(F.sum("held").alias("score"))
+    met = checkpointed(met.join(central, "id").select("key", "id", "n", "score"))
 
     sizes_fit = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    leaders = met.where("id = first").select("key", F.col("n").alias("m"))
-    near = met.join(leaders, "key").where(f"id > first and {sizes_fit}")
-    tried = checkpointed(near.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+    leaders = met.groupBy("key").agg(F.max(F.struct("score", "id", "n")).alias("l")).select(
+        "key", F.col("l.id").alias("first"), F.col("l.n").alias("m")
+    )
+    near = met.join(leaders, "key").where(f"id <> first and {sizes_fit}")
+    tried = checkpointed(near.select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b")).distinct())
     links = checkpointed(verify(tried))
     groups = connected_components(links)
 
