@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.grouping import groups_by_shared_keys
+from storeledger.llm.grouping import SKETCH_WORDS, groups_by_shared_keys
 from storeledger.llm.storage import broadcast_if_small, checkpointed
 from storeledger.llm.text import LOWER, mix, text_chunks, windows, words
 
@@ -60,25 +60,32 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A short sketch, in which each shingle flips one bit: no more bits differ than shingles do."""
+    odd = np.bincount((mix(shingles) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            n, low, high, keys = [], [], [], []
+            n, low, high, keys, bits = [], [], [], [], []
             for s in shingle_sets(batch, size):
                 n.append(len(s))
                 low.append(int(np.add.reduce(mix(s ^ np.uint64(0x5BD1E995))).view(np.int64)) if len(s) else 0)
                 high.append(int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0)
                 keys.append(sketch_keys(s, percent).view(np.int64))
+                bits.append(parity_bits(s))
             ends = np.cumsum([0, *map(len, keys)])
             flat = np.concatenate([np.zeros(0, dtype=np.int64), *keys])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                ["doc_id", "n_shingles", "low", "high", "keys"],
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)), pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "low", "high", "keys", "bits"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, low long, high long, keys array<long>"
+        run, "doc_id long, n_shingles long, low long, high long, keys array<long>, bits array<long>"
     )
 
 
@@ -126,10 +133,10 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     classes = (
         features.where("n_shingles > 0")
         .groupBy("n_shingles", "low", "high")
-        .agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys"))
+        .agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys"), F.any_value("bits").alias("bits"))
     )
     keyed = classes.select("id", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    groups = groups_by_shared_keys(keyed, percent, lambda pairs: _similar(pairs, docs, size, percent))
+    groups = groups_by_shared_keys(keyed, percent, lambda pairs: _similar(pairs, docs, size, percent), classes.select("id", "bits"))
     classes = classes.select("n_shingles", "low", "high", "id").join(
         groups.withColumnRenamed("node", "id"), "id", "left"
     ).select("n_shingles", "low", "high", F.coalesce("component", "id").alias("component"))
