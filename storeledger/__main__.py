@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet instead of printing it")
     daily = sub.add_parser("daily", help="load, stage, model, test, export and report")
     daily.add_argument("source_dir")
-    daily.add_argument("--as-of", type=dt.date.fromisoformat, default=jobs.DEFAULT_AS_OF)
+    daily.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
     daily.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the raw files")
     parser.add_argument("--master", default=None, help="Spark master (default: the session's)")
     args = parser.parse_args(argv)

@@ -17,11 +17,6 @@ from storeledger.plans import analysis, dashboard, marts, quality, reports
 from storeledger.plans.model import ShopModel
 from storeledger.sources.tables import read_raw_tables
 
-#: As-of day of the date rules when a job is run without one: the last
-#: day of the order history the shop keeps (later orders are future-dated).
-DEFAULT_AS_OF = dt.date(2025, 12, 31)
-
-
 def shop_model(spark: SparkSession, source_dir: str) -> ShopModel:
     """The lazily built warehouse over the raw tables of ``source_dir``."""
     return ShopModel(read_raw_tables(spark, source_dir))
@@ -332,9 +327,9 @@ def rule_delivery_after_shipment(spark: SparkSession, source_dir: str) -> DataFr
     return quality.rule_delivery_after_shipment(shop_model(spark, source_dir).fact_shipments)
 
 
-def rule_order_not_future(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def rule_order_not_future(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Orders dated after the as-of day."""
-    return quality.rule_order_not_future(shop_model(spark, source_dir).fact_orders, as_of)
+    return quality.rule_order_not_future(shop_model(spark, source_dir).fact_orders, as_of or dt.date.today())
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,9 +352,9 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_accepted_values_all(shop_model(spark, source_dir))
 
 
-def test_suite(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def test_suite(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """All 56 declared data tests with failures and PASS/FAIL."""
-    return quality.test_suite(shop_model(spark, source_dir), as_of)
+    return quality.test_suite(shop_model(spark, source_dir), as_of or dt.date.today())
 
 
 def duplicate_key_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,9 +367,9 @@ def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_counts(shop_model(spark, source_dir))
 
 
-def quality_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def quality_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Fifteen graded data-quality checks."""
-    return quality.quality_scorecard(shop_model(spark, source_dir), as_of)
+    return quality.quality_scorecard(shop_model(spark, source_dir), as_of or dt.date.today())
 
 
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -467,14 +462,14 @@ def marts_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return export(warehouse, os.path.join(warehouse.root, "exports")).results
 
 
-def warehouse_build(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def warehouse_build(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The daily job end to end; one row per stored table with its count and export flag."""
     from storeledger.plans.build import warehouse_build as run
     from storeledger.sources.load import folder_manifest
     from storeledger.sources.warehouse import Warehouse
 
     warehouse = Warehouse.for_source(spark, source_dir, "warehouse_build")
-    return run(spark, folder_manifest(source_dir), warehouse, as_of=as_of).tables
+    return run(spark, folder_manifest(source_dir), warehouse, as_of=as_of or dt.date.today()).tables
 
 
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -530,11 +525,11 @@ def sample_with_top_up(spark: SparkSession, source_dir: str, n: int = SAMPLE_SIZ
     return sample(shop_model(spark, source_dir).stg_orders, n, seed)
 
 
-def customer_churn_prediction(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def customer_churn_prediction(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Churn probability of every purchasing customer, from purchase frequency and return history."""
     from storeledger.plans.churn import customer_churn_prediction as predict
 
-    return predict(shop_model(spark, source_dir).fact_orders, as_of)
+    return predict(shop_model(spark, source_dir).fact_orders, as_of or dt.date.today())
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

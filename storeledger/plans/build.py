@@ -107,12 +107,11 @@ def mart_row_counts(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     frames = []
     for name in COUNTED_TABLES:
-        df = warehouse.try_read(MARTS, name)
-        if df is None:
-            missing = F.lit(None).cast("bigint").alias("row_count")
-            frames.append(spark.range(1).select(F.lit(name).alias("table_name"), missing))
-        else:
-            frames.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+        try:
+            rows = warehouse.read(MARTS, name).count()
+        except Exception:  # missing or unreadable: only this table has no count
+            rows = None
+        frames.append(spark.range(1).select(F.lit(name).alias("table_name"), F.lit(rows).cast("bigint").alias("row_count")))
     result = frames[0]
     for frame in frames[1:]:
         result = result.unionByName(frame)

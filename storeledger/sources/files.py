@@ -13,8 +13,7 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,11 +35,14 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def csv_scan_inferred(spark: SparkSession, path: str, optional: bool = False) -> DataFrame | None:
     """Read a headed CSV with inferred types; ``None`` if it is missing and ``optional``."""
-    if not os.path.exists(path):
+    try:
+        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         if optional:
             return None
-        raise FileNotFoundError(path)
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+        raise FileNotFoundError(path) from exc
 
 
 def jdbc_table_scan(
