@@ -129,7 +129,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     copies = rows.join(border.where("n > 1").select("sample", "rank", "doc_id"), ["sample", "rank", "doc_id"])
     copies = copies.groupBy("sample", "rank", "doc_id").agg(F.min("starts").alias("starts")).select("doc_id", "starts")
     ranges = lone.union(copies).groupBy("doc_id").agg(F.collect_list("starts").alias("ranges"))
-    suffixes = checkpointed(_suffixes(docs.join(ranges, "doc_id"), length))
+    suffixes = _suffixes(docs.join(ranges, "doc_id"), length)
     again = suffixes.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     single = suffixes.join(again, "bucket").select("doc_id", F.expr("shiftleft(start, 32) | start").alias("starts"))
     marks = settled.union(single).groupBy("doc_id").agg(F.collect_list("starts").alias("ranges"))
