@@ -13,8 +13,9 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from storeledger.plans.marts import presented
 from storeledger.schemas import ddl_schema
 from storeledger.sources.warehouse import MARTS, Warehouse
 
@@ -44,6 +45,8 @@ def export_csv(df: DataFrame, folder: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        # A quote inside a text is doubled, as other CSV readers expect.
+        .option("escape", '"')
         # Keep padded values as they are: the CSV writer trims them by default.
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -59,16 +62,26 @@ def marts_export(
     for table in tables:
         try:
             stored = warehouse.read(MARTS, table)
-            export_csv(stored, os.path.join(out_dir, table))
+            export_csv(presented(table, stored), os.path.join(out_dir, table))
             rows = stored.count()
         except Exception as exc:  # stop at the first table that cannot be read or written
-            error = f"{table}: {str(exc).splitlines()[0][:500]}"
+            error = f"{table}: {exc}"
             break
         written.append((table, rows))
     results = warehouse.spark.createDataFrame(written, ddl_schema("table_name string, rows_written bigint"))
     return ExportOutcome(results, error is None, error)
 
 
+def read_csv_export(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Read an exported CSV folder back with its header and the given schema.
+
+    An empty field is NULL and a quoted empty one is an empty string; a marker
+    that no text holds keeps Spark from taking both as NULL.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    return reader.option("nullValue", "\u0000").schema(schema).csv(folder)
+
+
 def read_export(warehouse: Warehouse, folder: str, schema) -> DataFrame:
-    """Read an exported CSV folder back with its header and the given schema."""
-    return warehouse.spark.read.option("header", True).schema(schema).csv(folder)
+    """Read an exported table of ``warehouse`` back."""
+    return read_csv_export(warehouse.spark, folder, schema)
