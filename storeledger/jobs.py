@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.plans import analysis, dashboard, marts, quality, reports
+from storeledger.plans import analysis, dashboard, insights, marts, quality, reports
 from storeledger.plans.model import ShopModel
 from storeledger.sources.tables import read_raw_tables
 
@@ -191,7 +191,7 @@ def category_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest lifetime value."""
-    return reports.top_customers(shop_model(spark, source_dir).mart_customer_lifetime_value)
+    return reports.top_customers(marts.buyers(shop_model(spark, source_dir).dim_customers))
 
 
 def carrier_delay_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,6 +225,39 @@ def delivery_delay_refund_lift(spark: SparkSession, source_dir: str) -> DataFram
     return analysis.delivery_delay_refund_lift(model.fact_shipments, model.fact_refunds)
 
 
+# planning --------------------------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-purchase month that keep buying, and what they spend."""
+    return insights.cohort_retention(shop_model(spark, source_dir).fact_orders)
+
+
+def monthly_profit_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales, discounts, refunds, product cost and profit."""
+    model = shop_model(spark, source_dir)
+    return insights.monthly_profit_statement(model.fact_orders, model.stg_order_items, model.stg_products)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share an order, with their lift."""
+    return insights.products_bought_together(shop_model(spark, source_dir).fact_order_items)
+
+
+def transit_warnings(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Parcels in transit for over five days, with the customer's contact details."""
+    model = shop_model(spark, source_dir)
+    return insights.transit_warnings(model.fact_shipments, model.stg_customers, as_of or dt.date.today())
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, units and revenue by month, category, state and channel, with every subtotal."""
+    model = shop_model(spark, source_dir)
+    return insights.sales_cube(
+        model.fact_order_items, model.dim_products, model.stg_customers, model.dim_marketing_campaigns
+    )
+
+
 # dashboard -----------------------------------------------------------------
 
 
@@ -235,7 +268,7 @@ def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Percentage of purchasing customers with more than one order."""
-    return dashboard.repeat_customer_rate(shop_model(spark, source_dir).mart_customer_lifetime_value)
+    return dashboard.repeat_customer_rate(marts.buyers(shop_model(spark, source_dir).dim_customers))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,17 +293,17 @@ def campaign_roi_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime value per customer segment and its share."""
-    return dashboard.segment_revenue_share(shop_model(spark, source_dir).mart_customer_lifetime_value)
+    return dashboard.segment_revenue_share(marts.buyers(shop_model(spark, source_dir).dim_customers))
 
 
 def top_customer_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contact details of the ten most valuable customers."""
-    return dashboard.top_customer_contacts(shop_model(spark, source_dir).mart_customer_lifetime_value)
+    return dashboard.top_customer_contacts(marts.buyers(shop_model(spark, source_dir).dim_customers))
 
 
 def segment_purchase_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per segment: purchasing customers, mean orders and mean lifetime value."""
-    return dashboard.segment_purchase_stats(shop_model(spark, source_dir).mart_customer_lifetime_value)
+    return dashboard.segment_purchase_stats(marts.buyers(shop_model(spark, source_dir).dim_customers))
 
 
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,13 +51,9 @@ def mart_daily_revenue(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def mart_customer_lifetime_value(dim_customers: DataFrame) -> DataFrame:
-    """Customers with at least one order, dense-ranked by lifetime value (highest = 1).
-
-    The rank is computed without a single-partition window (see
-    ``global_dense_rank``).  Cancelled orders count toward value.
-    """
-    buyers = dim_customers.filter(F.col("total_orders") > 0).select(
+def buyers(dim_customers: DataFrame) -> DataFrame:
+    """Customers with at least one order and what they are worth; cancelled orders count too."""
+    return dim_customers.filter(F.col("total_orders") > 0).select(
         "customer_id",
         "full_name",
         "email",
@@ -72,8 +68,15 @@ def mart_customer_lifetime_value(dim_customers: DataFrame) -> DataFrame:
         "average_order_value",
         "is_repeat_customer",
     )
-    ranked = global_dense_rank(buyers, "lifetime_value", "ltv_rank", descending=True)
-    return ranked
+
+
+def mart_customer_lifetime_value(dim_customers: DataFrame) -> DataFrame:
+    """Customers with at least one order, dense-ranked by lifetime value (highest = 1).
+
+    The rank is computed without a single-partition window (see
+    ``global_dense_rank``).  Cancelled orders count toward value.
+    """
+    return global_dense_rank(buyers(dim_customers), "lifetime_value", "ltv_rank", descending=True)
 
 
 PRODUCT_KEYS = ["product_id", "product_name", "category", "subcategory", "brand"]
@@ -313,5 +316,6 @@ def _presentation_order() -> dict[str, list]:
 
 
 def presented(name: str, mart: DataFrame) -> DataFrame:
-    """The mart in its report order."""
-    return mart.orderBy(*_presentation_order()[name])
+    """The mart in its report order; a table without one stays as it is."""
+    order = _presentation_order().get(name)
+    return mart.orderBy(*order) if order else mart

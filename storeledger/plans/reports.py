@@ -46,10 +46,19 @@ def _round_double(col: str, scale: int) -> F.Column:
 
 
 def top_customers(customer_value: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` customers with the highest lifetime value, ties by customer id."""
+    """The ``n`` customers with the highest lifetime value, ties by customer id.
+
+    Every higher value is among these ``n`` rows, so ranking them alone gives their dense rank.
+    """
+    best_first = [F.col("lifetime_value").desc(), F.col("customer_id").asc_nulls_last()]
+    top = customer_value.orderBy(*best_first).limit(n).agg(
+        F.collect_list(F.struct(*(c for c in customer_value.columns if c != "ltv_rank"))).alias("rows"),
+        F.sort_array(F.collect_set("lifetime_value"), asc=False).alias("values"),
+    )
     return (
-        customer_value.orderBy(F.col("lifetime_value").desc(), F.col("customer_id").asc_nulls_last())
-        .limit(n)
+        top.select("values", F.explode("rows").alias("r"))
+        .select(F.array_position("values", F.col("r.lifetime_value")).alias("ltv_rank"), "r.*")
+        .orderBy(*best_first)
         .select(
             "ltv_rank",
             "customer_id",
