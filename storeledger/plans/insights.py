@@ -33,7 +33,7 @@ def cohort_retention(fact_orders: DataFrame) -> DataFrame:
     monthly = purchases.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
         money_sum("net_revenue").alias("net_revenue")
     )
-    first = F.min("month").over(Window.partitionBy("customer_id"))
+    first = F.first("month").over(Window.partitionBy("customer_id").orderBy("month"))
     placed = monthly.withColumn("cohort_month", first).withColumn(
         "months_since",
         (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month"),
@@ -42,7 +42,7 @@ def cohort_retention(fact_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_customers"), money_sum("net_revenue").alias("net_revenue")
     )
     # everyone in a cohort buys in its first month
-    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     return (
         active.withColumn("cohort_customers", size)
         .select(
