@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.storage import checkpointed
-from storeledger.llm.text import _BASE, _BYTE_CODES, mix, text_chunks
+from storeledger.llm.text import _BYTE_CODES, _INVERSE, mix, powers, text_chunks
 
 SAMPLE_BYTES = 32
 #: Suffixes of a border that are ranked together before they are ranked one by one.
@@ -32,36 +32,20 @@ BLOCK = 8
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Polynomial hashes of all prefixes, from which ``string_hashes`` takes those of substrings."""
-    codes = _BYTE_CODES[data]
-    width = 64
-    padded = np.zeros(-(-len(codes) // width) * width, dtype=np.uint64)
-    padded[: len(codes)] = codes
-    blocks = padded.reshape(-1, width)
-    for k in range(1, width):
-        blocks[:, k] += blocks[:, k - 1] * _BASE
-    # carry the hash of all earlier blocks into each block
-    step, carry, carries = int(pow(int(_BASE), width, 1 << 64)), 0, np.zeros(len(blocks), dtype=np.uint64)
-    for k, last in enumerate(blocks[:, -1].tolist()):
-        carries[k] = carry
-        carry = (carry * step + last) & 0xFFFFFFFFFFFFFFFF
-    blocks += carries[:, None] * np.multiply.accumulate(np.full(width, _BASE, dtype=np.uint64))[None, :]
-    return np.concatenate([np.zeros(1, dtype=np.uint64), blocks.ravel()[: len(codes)]])
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers(len(data)), out=sums[1:])
+    return sums
 
 
 def string_hashes(sums: np.ndarray, starts: np.ndarray, lengths) -> np.ndarray:
     """Hashes of the strings of ``lengths`` bytes at ``starts``."""
-    if np.ndim(lengths):
-        most = int(lengths.max(initial=0))
-        factor = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(most, _BASE, dtype=np.uint64)]))[lengths]
-    else:
-        factor = np.uint64(pow(int(_BASE), int(lengths), 1 << 64))
-    return mix(sums[starts + lengths] - sums[starts] * factor)
+    return mix((sums[starts + lengths] - sums[starts]) * powers(len(sums), _INVERSE)[starts])
 
 
 def stretches(sums: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """(sample hash, rank, first, last start) of each stretch of one text of at least ``length`` bytes."""
     n = len(sums) - 1
-    grams = string_hashes(sums, np.arange(n - SAMPLE_BYTES + 1), SAMPLE_BYTES)
+    grams = mix((sums[SAMPLE_BYTES:] - sums[:-SAMPLE_BYTES]) * powers(n - SAMPLE_BYTES + 1, _INVERSE))
     width = length - SAMPLE_BYTES + 1
     padded = np.full(-(-len(grams) // width) * width, np.uint64(0xFFFFFFFFFFFFFFFF))
     padded[: len(grams)] = grams
@@ -104,7 +88,10 @@ def _ranked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ranges of suffixes into (those of a repeated rank, those left open), as ``doc_id``, ``place``.
 
     Left open are the ranks that share their sample with others. Each stands there once, through its first copy.
+    Most samples occur once, so they are dropped before ranks are compared.
     """
+    met = rows.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample")
+    rows = checkpointed(rows.join(met, "sample"))
     ranks = rows.groupBy("sample", "rank").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place")
     )

@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-_powers = np.ones(1, dtype=np.uint64)
+_powers: dict[int, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,14 +37,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash base, kept between calls."""
-    global _powers
-    if len(_powers) < n:
-        grown = np.full(max(n, 2 * len(_powers)), _BASE, dtype=np.uint64)
+def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
+    """The first ``n`` powers of the hash base, or of its inverse, kept between calls."""
+    known = _powers.get(int(base), np.ones(1, dtype=np.uint64))
+    if len(known) < n:
+        grown = np.full(max(n, 2 * len(known)), base, dtype=np.uint64)
         grown[0] = 1
-        _powers = np.multiply.accumulate(grown)
-    return _powers[:n]
+        known = _powers[int(base)] = np.multiply.accumulate(grown)
+    return known[:n]
 
 
 def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
