@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.storage import checkpointed
+from storeledger.llm.storage import checkpointed, stored
 from storeledger.llm.text import _BYTE_CODES, _INVERSE, mix, powers, text_chunks
 
 SAMPLE_BYTES = 32
@@ -88,16 +88,17 @@ def _ranked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ranges of suffixes into (those of a repeated rank, those left open), as ``doc_id``, ``place``.
 
     Left open are the ranks that share their sample with others. Each stands there once, through its first copy.
-    Most samples occur once, so they are dropped before ranks are compared.
+    Most samples occur once, so they are dropped before ranks are compared. Counts are stored before they
+    are joined, as Spark splits a frequent sample's rows only in a join that shares no stage with the count.
     """
-    met = rows.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample")
-    rows = checkpointed(rows.join(met, "sample"))
+    met = checkpointed(rows.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample"))
+    rows = stored(rows.join(met, "sample"))
     ranks = rows.groupBy("sample", "rank").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place")
     )
     ranks = checkpointed(ranks)
     settled = rows.join(ranks.where("n > 1").select("sample", "rank"), ["sample", "rank"]).select("doc_id", "place")
-    shared = ranks.groupBy("sample").agg(F.count("*").alias("ranks")).where("ranks > 1").select("sample")
+    shared = checkpointed(ranks.groupBy("sample").agg(F.count("*").alias("ranks")).where("ranks > 1").select("sample"))
     return settled, ranks.join(shared, "sample").select("doc_id", "place")
 
 

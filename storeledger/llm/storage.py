@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,12 @@ from pyspark.sql import functions as F
 BROADCAST_IDS = 2_000_000
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the session's checkpoint folder and return it without its lineage.
+def _set_folder(df: DataFrame) -> None:
+    """Give the session the checkpoint folder that its settings name.
 
-    The folder is the one ``spark.checkpoint.dir`` names. Only a local session
-    that names none gets a temporary folder of its own.
+    Only a local session that names none gets a temporary folder of its own.
     """
-    spark = df.sparkSession
-    context = spark.sparkContext
+    context = df.sparkSession.sparkContext
     if context._jsc.sc().getCheckpointDir().isEmpty():
         folder = context.getConf().get("spark.checkpoint.dir")
         if not folder:
@@ -26,9 +25,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the session's checkpoint folder and return it without its lineage."""
+    _set_folder(df)
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, which takes half the space for tables of many short rows.
+
+    Spark's cleaner leaves the table in place; it goes with the session's checkpoint folder.
+    """
+    _set_folder(df)
+    path = f"{df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().get()}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(ids: DataFrame) -> DataFrame:
     """Mark a table of ids for a broadcast if it is counted to be small enough."""
     return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
