@@ -21,6 +21,10 @@ from storeledger import jobs
 from storeledger.session import build_session
 
 
+#: Jobs that report failures as rows, and what marks such a row; ``run`` then exits with 1.
+FAILED_ROWS = {"test_suite": "status = 'FAIL'", "raw_load": "load_status = 'FAILED'"}
+
+
 def job_names() -> list[str]:
     return sorted(
         name
@@ -54,11 +58,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.command == "run":
         result = getattr(jobs, args.job)(spark, args.source_dir)
+        if args.job in FAILED_ROWS:
+            result = result.cache()  # a few dozen rows, read again for the exit code
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:
             result.show(args.show, truncate=False)
-        return 0
+        return int(args.job in FAILED_ROWS and not result.where(FAILED_ROWS[args.job]).isEmpty())
 
     from storeledger.plans.build import warehouse_build
     from storeledger.sources.load import folder_manifest
