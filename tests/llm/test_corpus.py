@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -132,6 +133,20 @@ def test_licences_ignore_wording_details(spark, documents):
     assert rows == {(2, "MIT", True), (3, "MIT", False)}
 
 
+def test_whole_licences_match_in_usual_copies(spark, documents):
+    catalogue = known_licences(spark)
+    full = {r.licence: r.text for r in catalogue.orderBy("licence", "text").collect() if len(r.text) > 200}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "Apache-2.0", "GPL-3.0", "CC0-1.0"} <= set(full)
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "BSD-3-Clause": "BSD 3-Clause License"}
+    # made-up holders above the real texts, wrapped at widths that put "copyright" at the start of different lines
+    holders = ["Copyright (c) 2020 Some One", "Copyright Some One and others\nAll rights reserved."]
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))
+    cases = [(n, f"{t}\n\n{h}\n\n{wrap(full[n], w)}\n") for n, t in titles.items() for h in holders for w in range(60, 81)]
+    cases += [(n, t) for n, t in full.items()]
+    found = {(r.doc_id, r.licence) for r in licence_findings(documents([t for _, t in cases]), catalogue).where("whole_text").collect()}
+    assert found == {(k, n) for k, (n, _) in enumerate(cases)}
+
+
 def test_replies_follow_quotes(spark):
     # made-up messages
     rows = [(1, 0, "a", "Hello all"), (1, 1, "b", "Another topic"), (1, 2, "c", "> hello  ALL\nHi"), (1, 3, "d", ">> Hello all\n> Hi\nBye"), (1, 4, "e", None)]
