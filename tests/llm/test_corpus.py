@@ -155,6 +155,18 @@ def test_replies_follow_quotes(spark):
         0: (None, 0, 0, "Hello all"), 1: (None, 1, 0, "Another topic"), 2: (0, 0, 1, "Hi"), 3: (2, 0, 2, "Bye"), 4: (None, 4, 0, None)}
 
 
+def test_messages_that_share_a_turn_or_lack_one_stay(spark):
+    # made-up messages
+    rows = [(1, 0, "a", "First"), (1, 0, "b", "Second"), (1, 0, "b", "Second"), (1, 0, "b", None), (1, 1, "a", "> Second\nReply"),
+            (None, 0, "a", "Lost"), (1, None, "a", "> First\nNo turn")]
+    found = unquoted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    by_text = {r.text: r for r in found}
+    assert len(found) == 6 and set(by_text) == {"First", "Second", None, "Reply", "Lost", "No turn"}
+    assert len({r.id for r in found}) == 6
+    assert (by_text["Reply"].reply_to, by_text["Reply"].reply_to_id, by_text["Reply"].thread_id) == (0, by_text["Second"].id, by_text["Second"].id)
+    assert all((r.reply_to_id, r.thread_id, r.depth) == (None, r.id, 0) for r in found if r.text != "Reply")
+
+
 def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     link = '<a href="http://{}/">'.format
     pages = [(1, "http://bad.example/x", ""), (2, "http://Near.example/", link("bad.example")), (3, "http://good.example/", link("friend.example")),
