@@ -7,7 +7,7 @@ signature are compared exactly, on all their five-character shingles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.grouping import groups_by_shared_keys
@@ -28,9 +28,14 @@ def _masks() -> list[int]:
     return [(k * step + (k * 0x9E3779B97F4A7C15 >> 7) % step) - (1 << 63) for k in range(BANDS * ROWS)]
 
 
+def _shingles(line: str) -> Column:
+    """The distinct five-character shingles of a column, one at least for each line that isn't empty."""
+    return F.expr(f"array_distinct(regexp_extract_all(concat({line}, '    '), '(?s)(?=(.{{5}}))', 1))")
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``id``, ``n`` (its length) and the band keys of each distinct line."""
-    pieces = lines.select("id", F.length("line").alias("n"), F.split("line", " ").alias("w"))
+    """``id``, ``n`` (how many distinct five-character shingles it has) and the band keys of each distinct line."""
+    pieces = lines.select("id", F.size(_shingles("line")).alias("n"), F.split("line", " ").alias("w"))
     pieces = pieces.select("id", "n", "w", F.explode(F.expr("sequence(0, greatest(size(w) - 2, 0))")).alias("i"))
     hashed = pieces.select("id", "n", F.expr("xxhash64(get(w, i), get(w, i + 1))").alias("h"))
     masks = _masks()
@@ -49,8 +54,7 @@ def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"
     )
-    shingles = lambda c: F.expr(f"array_distinct(regexp_extract_all(concat({c}, '    '), '(?s)(?=(.{{5}}))', 1))")
-    both = both.select("a", "b", shingles("x").alias("x"), shingles("y").alias("y"))
+    both = both.select("a", "b", _shingles("x").alias("x"), _shingles("y").alias("y"))
     both = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common"))
     return both.where(f"100 * common >= {percent} * (total - common)").select("a", "b")
 

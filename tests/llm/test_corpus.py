@@ -80,6 +80,11 @@ def test_similar_lines_leave_one(documents):
     assert rows == {0: (texts[0], 0), 1: ("second own text", 1), 2: (None, 0), 3: ("", 0), 4: ("", 1), 5: ("\n\n", 0)}
 
 
+def test_lines_that_repeat_themselves_are_similar_at_any_length(documents):
+    texts = ["the same phrase " * 40, "the same phrase " * 60]
+    assert [r.n_removed for r in without_repeated_lines(documents(texts)).orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_leaks_survive_replaced_words(spark, documents):
     item = WORDS[:30]
     changed = [w if k % 7 else "other" for k, w in enumerate(item)]
