@@ -1,8 +1,7 @@
 """Removal of repeated and nearly repeated lines across a corpus, in DataFrame functions only.
 
-A line's MinHash signature is taken over character shingles that run from the
-start of a word to the end of the next. Lines that agree on a band of the
-signature are compared exactly, on all their five-character shingles.
+A line's MinHash signature is taken over its five-character shingles. Lines that
+agree on a band of the signature are compared exactly, on the same shingles.
 """
 
 from __future__ import annotations
@@ -13,7 +12,10 @@ from pyspark.sql import functions as F
 from storeledger.llm.grouping import groups_by_shared_keys
 from storeledger.llm.storage import broadcast_if_small
 
-BANDS, ROWS = 7, 3
+#: Of pairs with a similarity of 0.8, 99.4% agree on a band; five rows keep lines apart that only share common words.
+BANDS, ROWS = 13, 5
+#: Bits by which the hashes are turned for some of the rows.
+TURNS = (13, 26, 39, 52)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -35,13 +37,14 @@ def _shingles(line: str) -> Column:
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """``id``, ``n`` (how many distinct five-character shingles it has) and the band keys of each distinct line."""
-    pieces = lines.select("id", F.size(_shingles("line")).alias("n"), F.split("line", " ").alias("w"))
-    pieces = pieces.select("id", "n", "w", F.explode(F.expr("sequence(0, greatest(size(w) - 2, 0))")).alias("i"))
-    hashed = pieces.select("id", "n", F.expr("xxhash64(get(w, i), get(w, i + 1))").alias("h"))
-    masks = _masks()
-    smallest = [F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(masks)]
-    signed = hashed.groupBy("id").agg(F.max("n").alias("n"), *smallest)
-    # the rows of a band use masks that lie far apart, so they rarely pick the same shingle
+    pieces = lines.select("id", _shingles("line").alias("s")).select("id", F.size("s").alias("n"), F.explode("s").alias("h"))
+    hashed = pieces.select("id", "n", F.xxhash64("h").alias("h"))
+    # turned by some bits, the same hashes come in another order
+    turned = hashed.select("id", "n", "h", *(F.expr(f"shiftleft(h, {b}) | shiftrightunsigned(h, {64 - b})").alias(f"h{b}") for b in TURNS))
+    orders = ["h", *(f"h{b}" for b in TURNS)]
+    smallest = [F.min(F.col(orders[k // BANDS % len(orders)]).bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_masks())]
+    signed = turned.groupBy("id").agg(F.max("n").alias("n"), *smallest)
+    # each row of a band has an order of its own, so they rarely pick the same shingle
     bands = [F.xxhash64(F.lit(b), *(f"m{b + r * BANDS}" for r in range(ROWS))) for b in range(BANDS)]
     return signed.select("id", "n", F.explode(F.array(*bands)).alias("key"))
 

@@ -85,6 +85,15 @@ def test_lines_that_repeat_themselves_are_similar_at_any_length(documents):
     assert [r.n_removed for r in without_repeated_lines(documents(texts)).orderBy("doc_id").collect()] == [0, 1]
 
 
+def test_lines_without_spaces_are_compared_by_their_characters(documents):
+    # made-up addresses and texts of one word, each with a copy that has one changed letter
+    pairs = []
+    for _ in range(60):
+        line = "".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz漢字仮名", k=90))
+        pairs.append(f"{line}\n{line[:45]}#{line[46:]}")
+    assert sum(r.n_removed for r in without_repeated_lines(documents(pairs)).collect()) >= 58
+
+
 def test_leaks_survive_replaced_words(spark, documents):
     item = WORDS[:30]
     changed = [w if k % 7 else "other" for k, w in enumerate(item)]
