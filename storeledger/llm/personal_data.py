@@ -8,6 +8,7 @@ four kinds can occur.
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -21,6 +22,8 @@ WINDOW, STRIDE, HIDDEN, STEPS = 64, 32, 16, 60
 #: Texts and windows that the network is fitted to at most.
 TRAINING_DOCS, TRAINING_WINDOWS = 2000, 400
 SHORTEST = 7
+#: Windows that one text gives at most, and the mark of characters that nobody has labelled.
+TEXT_WINDOWS, DOUBTFUL = 12, 255
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -28,6 +31,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _CLUE = re.compile(r"[0-9@]")
+_DOUBT = re.compile(r"@|[0-9](?:[ ()./-]{0,2}[0-9]){8,}")
 
 
 def _luhn(digits: str) -> bool:
@@ -71,9 +75,10 @@ def _codes(text: str) -> np.ndarray:
 
 
 def windows_of(codes: np.ndarray) -> np.ndarray:
-    """Starts of the overlapping windows that hold a digit or an @."""
+    """Starts of the overlapping windows that hold a digit or an @, or stand next to them."""
     clues = np.flatnonzero(((codes >= 48) & (codes <= 57)) | (codes == 64)) // STRIDE
-    return np.unique(np.concatenate([clues, clues - 1, clues + 1])) * STRIDE if len(clues) else clues
+    near = np.unique(clues[:, None] + np.arange(-2, 2))  # two on the left, where the name before an @ stands
+    return near[near >= -1] * STRIDE
 
 
 def cut(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -134,6 +139,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, steps: int = STEPS) -> list[np.nda
     truth = np.eye(labels, dtype=np.float32)[y.T]
     log_sum = lambda v, axis: (lambda top: np.log(np.exp(v - top).sum(axis)) + top.squeeze(axis))(v.max(axis, keepdims=True))
     for step in range(1, steps + 1):
+        pace = 0.03 * min(1, 2 * (1 - (step - 1) / steps))  # smaller steps at the end, so that the last one is no outlier
         score, hidden, kept, kept_back = _scores(x, net)
         moves, ahead, back = net[6], np.empty_like(score), np.zeros_like(score)
         ahead[0] = score[0]
@@ -150,7 +156,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, steps: int = STEPS) -> list[np.nda
         grad += [np.einsum("tnh,tnl->hl", hidden, slope), slope.sum((0, 1)), moved]
         for k, g in enumerate(grad):
             first[k], second[k] = 0.9 * first[k] + 0.1 * g, 0.99 * second[k] + 0.01 * g * g
-            net[k] = (net[k] - 0.03 * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
+            net[k] = (net[k] - pace * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
     return net
 
 
@@ -190,25 +196,81 @@ def _more_spans(labels: np.ndarray, starts: np.ndarray, codes: np.ndarray, base:
     return out
 
 
+def _loosened(span: str, kind: int, rng: random.Random) -> str:
+    """The same data in a form that the exact patterns miss: other separators, no +, spaces around an @."""
+    if kind == 0:
+        return span.replace("@", rng.choice([" @ ", " @", "@ "]))
+    if kind == 1:
+        return span.replace(".", rng.choice([" . ", ". ", " ."]))
+    if kind == 2:
+        return rng.choice([".", "/", "  ", "_"]).join(re.findall("[0-9]{1,4}", re.sub("[^0-9]", "", span)))
+    mark = rng.choice(["-", ".", " ", "/", ""])
+    return re.sub(r"[^0-9]+", mark, span.lstrip("+")) if rng.random() < 0.7 else span.lstrip("+")
+
+
+def training_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of a text and of a copy with loosened spans, with their labels.
+
+    Windows with other data that may be personal are left out, as nobody has labelled it.
+    """
+    spans, rng, xs, ys = [], random.Random(text), [], []
+    for kind, a, b in sorted(base_spans(text), key=lambda s: s[1]):
+        if not spans or a >= spans[-1][2]:
+            spans.append((kind, a, b))
+    for loosen in (False, True) if spans else (False,):
+        parts, labels, end = [], [], 0
+        for kind, a, b in spans:
+            span = _loosened(text[a:b], kind, rng) if loosen else text[a:b]
+            between = text[end:a]
+            parts += [between, span]
+            labels += [_unlabelled(between), np.full(len(span), kind + 1, np.uint8)]
+            end = b
+        codes, marks = _codes("".join([*parts, text[end:]])), np.concatenate([*labels, _unlabelled(text[end:])])
+        starts = windows_of(codes)
+        x, y = cut(codes, starts), cut(marks, starts)
+        sure = (y != DOUBTFUL).all(axis=1)
+        xs.append(x[sure])
+        ys.append(y[sure])
+    x, y = np.concatenate(xs), np.concatenate(ys)
+    # spans come first, so that a long text full of years still gives its few
+    order = np.argsort(~y.any(axis=1), kind="stable")[:TEXT_WINDOWS]
+    return x[order], y[order]
+
+
+def _unlabelled(text: str) -> np.ndarray:
+    """Labels of text between the exact spans: none, or doubtful for an @ and for as many digits as a phone number has."""
+    labels = np.zeros(len(text), np.uint8)
+    for m in _DOUBT.finditer(text):
+        labels[m.start() : m.end()] = DOUBTFUL
+    return labels
+
+
+def balanced(y: np.ndarray) -> np.ndarray:
+    """Places of at most ``TRAINING_WINDOWS`` windows, in equal shares for each kind and for none, as far as there are any."""
+    kinds, rank = y.max(axis=1), np.zeros(len(y), np.int64)
+    for kind in range(len(KINDS) + 1):
+        rank[kinds == kind] = np.arange((kinds == kind).sum())
+    return np.argsort(rank, kind="stable")[:TRAINING_WINDOWS]
+
+
 def fitted_network(docs: DataFrame) -> list[np.ndarray]:
-    """Fit the network to windows of at most ``TRAINING_DOCS`` texts with exact spans, picked by a hash."""
+    """Fit the network to windows of at most ``TRAINING_DOCS`` texts, picked by a hash; most have what looks like a span."""
     chosen = docs.where(r"text rlike '[0-9@]'").select("doc_id", "text", F.xxhash64("text").alias("h"))
-    ids = chosen.select("doc_id", "h").orderBy("h", "doc_id").limit(TRAINING_DOCS)
+    likely = F.col("text").rlike(r"@|[0-9](?:[ ().-]{0,2}[0-9]){7}|[0-9]+(?:\.[0-9]+){3}")
+    first = lambda rows, n: rows.select("doc_id", "h").orderBy("h", "doc_id").limit(n)
+    ids = first(chosen.where(likely), TRAINING_DOCS * 3 // 4).union(first(chosen.where(~likely), TRAINING_DOCS // 4))
 
     def run(batches):
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                codes, labels = _codes(text), np.zeros(len(text), np.uint8)
-                for kind, a, b in base_spans(text):
-                    labels[a:b] = kind + 1
-                starts = windows_of(codes)[:8]
-                x, y = cut(codes, starts), cut(labels, starts)
+                x, y = training_windows(text)
                 yield pa.RecordBatch.from_pydict({"x": [r.tobytes() for r in x], "y": [r.tobytes() for r in y]}, pa.schema([("x", pa.binary()), ("y", pa.binary())]))
 
     rows = chosen.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi").select("text").mapInArrow(run, "x binary, y binary")
-    rows = rows.distinct().orderBy(F.xxhash64("x"), "x", "y").limit(TRAINING_WINDOWS).collect()
-    x, y = (np.array([np.frombuffer(r[k], np.uint8) for r in rows]).reshape(-1, WINDOW) for k in (0, 1))
-    return fit_network(x, y)
+    rows = rows.distinct().orderBy(F.xxhash64("x"), "x", "y").collect()
+    x, y = (np.array([np.frombuffer(r[k], np.uint8) for r in rows], np.uint8).reshape(-1, WINDOW) for k in (0, 1))
+    places = balanced(y)
+    return fit_network(x[places], y[places])
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

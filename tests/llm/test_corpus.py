@@ -139,6 +139,27 @@ def test_personal_data_keeps_exact_spans(documents):
     assert set(rows[2].base.split(",")) <= set(rows[2].spans.split(","))
 
 
+def test_network_finds_forms_that_the_patterns_miss(documents):
+    # made-up addresses and numbers; half of the texts have them in forms that the exact patterns know
+    draw = random.Random(3)
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    word = lambda: "".join(draw.choices("abcdefghiklmnoprstuw", k=draw.randint(3, 9)))
+    texts, hidden = [], {}
+    for k in range(600):
+        known = k < 400
+        mail = f"{word()}.{word()}{'@' if known else ' @ '}{word()}.org"
+        call = f"{'+' if known else ''}{digits(2)} {digits(3)} {digits(3)} {digits(4)}"
+        span, before = (mail, call)[k % 2], " ".join(word() for _ in range(12)) + f" in {draw.randint(1900, 2030)} {word()} "  # a year right before a number would make it a card's 16 digits
+        texts.append(f"{before}{span} {word()} {word()}")
+        if not known:
+            hidden[k] = (("email", "phone")[k % 2], len(before), len(before) + len(span))
+    found = {r.doc_id: r.spans for r in personal_spans(documents(texts)).collect()}
+    covers = lambda s, kind, a, b: s[0] == kind and min(int(s[2]), b) - max(int(s[1]), a) >= 0.8 * (b - a)
+    for kind in ("email", "phone"):
+        cases = [(k, h) for k, h in hidden.items() if h[0] == kind]
+        assert sum(any(covers(s.split(":"), *h) for s in found[k].split(",") if s) for k, h in cases) >= 0.7 * len(cases)
+
+
 def test_licences_ignore_wording_details(spark, documents):
     catalogue = known_licences(spark)
     mit = catalogue.where("licence = 'MIT' and length(text) > 99").first().text
