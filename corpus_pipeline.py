@@ -9,8 +9,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storeledger.llm.byte_bpe import encoded, read_ranks
+from storeledger.llm.byte_bpe import decoded, encoded, read_ranks
 from storeledger.llm.decontamination import leaked_passages
 from storeledger.llm.fuzzy_lines import without_repeated_lines
 from storeledger.llm.line_labels import quality_verdicts
@@ -42,8 +43,9 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts: ``doc_id`` and ``ids``."""
-    return encoded(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    """Encode the texts and decode them again: ``doc_id``, ``ids`` and ``decoded_sha256``, the digest of the decoded bytes."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return decoded(encoded(docs, ranks), ranks).select("doc_id", "ids", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import textwrap
 
 import pytest
 
+from corpus_pipeline import token_ids
 from storeledger.llm.byte_bpe import PATTERN, ByteBpe, decoded, encoded, read_ranks
 from storeledger.llm.components import connected_components
 from storeledger.llm.decontamination import leaked_passages
@@ -116,6 +117,12 @@ def test_tokens_equal_the_public_encoder_and_decode_exactly(documents):
         assert (row.ids, bytes(row.bytes)) == (known.encode_ordinary(text), text.encode())
 
 
+def test_pipeline_tokens_decode_to_the_texts(spark, documents):
+    texts = ["one two", "é 漢字\n"]
+    found = {r.doc_id: r.decoded_sha256 for r in token_ids(spark, documents(texts), "").collect()}
+    assert found == {k: hashlib.sha256(t.encode()).hexdigest() for k, t in enumerate(texts)}
+
+
 def test_line_labels_hold_out(spark, documents):
     good = [made_up(12) + "\n" + made_up(15) for _ in range(60)]
     bad = ["\n".join(" ".join(f"{w}$$$" for w in made_up(9).split()) for _ in range(3)) for _ in range(60)]
