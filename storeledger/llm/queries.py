@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,11 @@ from storeledger.llm.fuzzy_lines import without_repeated_lines
 from storeledger.llm.host_trust import url_verdicts
 from storeledger.llm.licences import known_licences, licence_findings
 from storeledger.llm.line_labels import COUNTS, quality_verdicts
+from storeledger.llm.main_text import main_texts
 from storeledger.llm.personal_data import KINDS, personal_spans
 from storeledger.llm.set_join import similarity_groups
+from storeledger.llm.storage import broadcast_if_small, checkpointed
+from storeledger.llm.vector_codes import coded_vectors, trained_codebooks, usable_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +82,20 @@ def judged_urls(pages: DataFrame) -> DataFrame:
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
     rules = pages.sparkSession.createDataFrame(rules, "host string, path string, verdict string")
     return url_verdicts(pages, rules)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, its error beside that of its label, and a digest of the codebooks."""
+    vectors = usable_vectors(_table(spark, folder, "embeddings"))
+    books = trained_codebooks(vectors)
+    coded = checkpointed(coded_vectors(vectors, books))
+    errors = broadcast_if_small(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return coded.join(errors, coded["label"].eqNullSafe(errors["label"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_texts(_table(spark, folder, "pages"))

@@ -28,6 +28,17 @@ WORDS = ["".join(RANDOM.choice("abcdefgéß") for _ in range(RANDOM.randint(2, 9
 PASSAGE = " ".join(RANDOM.choices(WORDS, k=60))
 
 
+@pytest.fixture(scope="session")
+def documents(spark):
+    """Build a table of made-up texts; columns named like internal ones must not disturb a job."""
+
+    def build(texts):
+        rows = [(k, t, "x", k, 1) for k, t in enumerate(texts)]
+        return spark.createDataFrame(rows, "doc_id long, text string, keys string, id long, n int").repartition(3)
+
+    return build
+
+
 def made_up(n: int) -> str:
     return " ".join(RANDOM.choices(WORDS, k=n))
 
