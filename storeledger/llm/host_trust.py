@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.storage import checkpointed
 
-#: Share of trust that follows links in each round, and the number of rounds; what is left after them is under 8%.
-DAMPING, ROUNDS = 0.85, 15
+#: Share of trust that follows links in each round.
+DAMPING = 0.85
+#: Scores have settled when ``ROUNDS`` more rounds move less than this in all (each kind's scores sum to one at most) and reach no new host.
+TOLERANCE, ROUNDS = 0.0001, 5
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -29,14 +31,18 @@ def _spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     total = both.groupBy("kind", "source").agg(F.sum("n").alias("total"))
     shares = checkpointed(both.join(total, ["kind", "source"]).selectExpr("kind", "source", "target", "n / total as share"))
     seeds = checkpointed(seeds)
-    scores = seeds
-    for number in range(1, ROUNDS + 1):
-        moved = shares.join(scores.withColumnRenamed("host", "source"), ["kind", "source"])
-        moved = moved.select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        back = seeds.withColumn("score", (1 - DAMPING) * F.col("score"))
-        scores = moved.union(back).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if number % 5 == 0:
-            scores = checkpointed(scores)
+    scores, settled = seeds, False
+    while not settled:
+        before = scores
+        for _ in range(ROUNDS):
+            moved = shares.join(scores.withColumnRenamed("host", "source"), ["kind", "source"])
+            moved = moved.select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
+            back = seeds.withColumn("score", (1 - DAMPING) * F.col("score"))
+            scores = moved.union(back).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = checkpointed(scores)
+        change = scores.union(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("c"), F.count("*").alias("n"))
+        moved_in_all, new = change.agg(F.sum(F.abs("c")), F.count_if(F.col("n") == 1)).first()
+        settled = not new and (moved_in_all or 0) < TOLERANCE
     return scores
 
 

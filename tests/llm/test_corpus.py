@@ -114,6 +114,53 @@ def test_leaks_survive_replaced_words(spark, documents):
     assert {(r.doc_id, r.item_id) for r in leaked_passages(documents(texts), tests).collect()} == {(3, 1), (4, 1)}
 
 
+def test_leaks_equal_brute_force(spark, documents):
+    # made-up items of 1 to 40 words, and texts that hold parts of them with some words replaced
+    draw = random.Random(9)
+    items = {k: draw.choices(WORDS, k=n) for k, n in enumerate([1, 4, 5, 8, 12, 13, 14, 20, 40])}
+    texts = []
+    for k in range(60):
+        part = list(items[k % len(items)])[draw.choice((0, 0, 1)) :]
+        for _ in range(draw.choice((0, 1, 2, 4))):
+            part[draw.randrange(len(part))] = "other" if part else ""
+        texts.append(f"{made_up(draw.randint(0, 15))} {' '.join(part)}{draw.choice(('', '.', ' and more'))}")
+    expected = set()
+    for d, text in enumerate(texts):
+        w = re.findall(r"[^\W_]+", text.lower())
+        for i, t in items.items():
+            size = min(len(t), 13)
+            if len(t) >= 5 and any(
+                sum(a == b for a, b in zip(w[x : x + size], t[y : y + size])) >= (11 if size == 13 else size)
+                for x in range(len(w) - size + 1) for y in range(len(t) - size + 1)
+            ):
+                expected.add((d, i))
+    tests = spark.createDataFrame([(k, " ".join(t)) for k, t in items.items()], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in leaked_passages(documents(texts), tests).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_trust_reaches_far_hosts_and_equals_the_settled_scores(spark):
+    # a made-up chain of hosts, longer than a few rounds reach, with a blocked host at its end
+    n = 24
+    pages = [(k, f"http://h{k}.example/", f'<a href="http://h{k + 1}.example/">' + (f'<a href="http://h{k // 2}.example/">' if k % 3 == 0 else "")) for k in range(n)]
+    rules = spark.createDataFrame([(f"h{n - 1}.example", "/", "block"), ("h0.example", "/", "allow")], "host string, path string, verdict string")
+    out = {k: [min(k + 1, n)] + ([k // 2] if k % 3 == 0 and k // 2 != k else []) for k in range(n)}
+    links = [(a, b) for a, ends in out.items() for b in ends]
+    scores = {}
+    for kind, seed, edges in (("trust", 0, links), ("distrust", n - 1, [(b, a) for a, b in links])):
+        score = {seed: 1.0}
+        for _ in range(400):
+            new = {seed: 0.15}
+            for a, b in edges:
+                new[b] = new.get(b, 0) + 0.85 * score.get(a, 0) / sum(x == a for x, _ in edges)
+            score = new
+        scores[kind] = score
+    for r in url_verdicts(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect():
+        trust, distrust = (scores[kind].get(r.page_id, 0) for kind in ("trust", "distrust"))
+        assert abs(r.trust - trust) < 0.001 and abs(r.distrust - distrust) < 0.001
+        assert r.page_id in (0, n - 1) or r.verdict == ("block" if distrust > trust else "allow")
+
+
 def test_tokens_equal_the_public_encoder_and_decode_exactly(documents):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
@@ -238,3 +285,34 @@ def test_empty_tables(spark, documents):
     for result in (without_repeated_strings(empty), similarity_groups(empty), without_repeated_lines(empty), leaked_passages(empty, tests),
                    quality_verdicts(empty, labels), personal_spans(empty), licence_findings(empty, known_licences(spark))):
         assert result.count() == 0
+
+
+def test_similar_lines_equal_a_comparison_of_all_lines(documents):
+    # made-up lines with a few changed letters, some of them in chains of copies
+    draw, texts = random.Random(11), []
+    for _ in range(40):
+        line, copies = " ".join(draw.choices(WORDS, k=draw.randint(3, 25))), []
+        for _ in range(draw.randint(1, 6)):
+            copies.append(line)
+            at = draw.randrange(len(line))
+            line = line[:at] + draw.choice("xyz ") + line[at + draw.randint(0, 2) :]
+        texts.append("\n".join(copies[::2]))
+        texts.append("\n".join(copies[1::2]) or None)
+    lines = sorted({line for t in texts if t for line in t.split("\n") if line.strip()})
+    sets = [{(line + "    ")[k : k + 5] for k in range(len(line))} for line in lines]
+    group = list(range(len(lines)))
+    for _ in range(8):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    seen, kept = set(), {}
+    for k, t in enumerate(texts):
+        kept[k] = []
+        for line in (t or "").split("\n"):
+            g = group[lines.index(line)] if line.strip() else None
+            if g is None or g not in seen:
+                kept[k].append(line)
+            seen.add(g)
+    found = {r.doc_id: r.text for r in without_repeated_lines(documents(texts)).collect()}
+    assert sum(found[k] == (None if texts[k] is None else "\n".join(kept[k])) for k in kept) >= len(texts) - 2  # a band may miss a pair
