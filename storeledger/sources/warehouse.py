@@ -14,9 +14,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from storeledger.session import warehouse_root
@@ -26,6 +28,14 @@ STAGING = "staging"
 MARTS = "marts"
 REPORTS = "reports"
 
+#: Folder column of tables that are stored by the month of their ``order_date``; readers don't see it.
+MONTH = "stored_month"
+
+
+def with_month(df: DataFrame) -> DataFrame:
+    """Add the month under which rows with an ``order_date`` are stored."""
+    return df.withColumn(MONTH, F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("none")))
+
 
 class Warehouse:
     """Parquet tables under ``root``, grouped in namespaces."""
@@ -51,15 +61,20 @@ class Warehouse:
     def path(self, namespace: str, table: str) -> str:
         return os.path.join(self.root, namespace, table)
 
-    def write_many(self, frames: dict[str, DataFrame], namespace: str, parallelism: int = 4) -> dict[str, int]:
-        """Store several independent tables at once; returns rows written per table.
+    def write_many(
+        self, frames: dict[str, DataFrame], namespace: str, parallelism: int = 4, by_month: Collection[str] = ()
+    ) -> dict[str, int]:
+        """Store several independent tables at once, those ``by_month`` in a folder for each; returns rows written per table.
 
         The writes are independent Spark jobs, so they are submitted from a
         few threads and run side by side; catalog registration stays serial.
         """
         def store(item: tuple[str, DataFrame]) -> str:
             name, df = item
-            df.write.mode("overwrite").parquet(self.path(namespace, name))
+            if name in by_month:
+                with_month(df).write.mode("overwrite").partitionBy(MONTH).parquet(self.path(namespace, name))
+            else:
+                df.write.mode("overwrite").parquet(self.path(namespace, name))
             return name
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -94,7 +109,7 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
 
     def read(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(namespace, table))
+        return self.spark.read.parquet(self.path(namespace, table)).drop(MONTH)
 
     def try_read(self, namespace: str, table: str) -> DataFrame | None:
         """The stored table, or None if it does not exist or cannot be read."""
