@@ -22,7 +22,7 @@ from storeledger.session import build_session
 
 
 #: Jobs that report failures as rows, and what marks such a row; ``run`` then exits with 1.
-FAILED_ROWS = {"test_suite": "status = 'FAIL'", "raw_load": "load_status = 'FAILED'"}
+FAILED_ROWS = {"test_suite": "status = 'FAIL'", "raw_load": "load_status = 'FAILED'", "csv_landing_load": "load_status = 'FAILED'"}
 
 
 def job_names() -> list[str]:

@@ -479,22 +479,41 @@ def marts_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build every layer, then count the fourteen stored star and mart tables."""
+    """Row counts of the fourteen stored star and mart tables, built first if they aren't current."""
     from storeledger.plans.build import mart_row_counts as counts
+    from storeledger.plans.stored_reports import current_marts
 
-    return counts(_built(spark, source_dir, "marts", "mart_row_counts")[0])
+    return counts(current_marts(spark, source_dir))
 
 
 def marts_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build every layer and export nine tables as CSV folders; rows written per table."""
+    """Export nine stored tables as CSV folders, built first if they aren't current; rows written per table."""
     import os
 
+    from storeledger.plans.stored_reports import current_marts
     from storeledger.sources.export import marts_export as export
 
-    warehouse = _built(spark, source_dir, "marts", "marts_export")[0]
+    warehouse = current_marts(spark, source_dir)
     return export(warehouse, os.path.join(warehouse.root, "exports")).results
 
 
+def report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store 21 reports, answered from the stored marts; these are built first if they aren't current."""
+    from storeledger.plans.stored_reports import current_marts
+    from storeledger.plans.stored_reports import report_refresh as refresh
+
+    return refresh(current_marts(spark, source_dir))
+
+
+def csv_landing_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the eight CSV files of a folder into the raw namespace; rows and missing values per table."""
+    from storeledger.sources.landing import csv_landing_load as load
+    from storeledger.sources.load import folder_manifest
+    from storeledger.sources.warehouse import Warehouse
+
+    return load(spark, folder_manifest(source_dir, "csv"), Warehouse.for_source(spark, source_dir, "csv_landing_load"))
+
+
 def warehouse_build(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The daily job end to end; one row per stored table with its count and export flag."""
     from storeledger.plans.build import warehouse_build as run
@@ -565,6 +584,32 @@ def customer_churn_prediction(spark: SparkSession, source_dir: str, as_of: dt.da
     return predict(shop_model(spark, source_dir).fact_orders, as_of or dt.date.today())
 
 
+def customer_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person behind every customer account, with all that person's orders and spend."""
+    from storeledger.plans.identity import customer_identity_map as identities
+
+    model = shop_model(spark, source_dir)
+    return identities(model.stg_customers, model.int_customer_orders)
+
+
+def last_visit_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with the campaign that last brought its customer, where none was recorded."""
+    from storeledger.plans import visits
+    from storeledger.sources.tables import read_visits
+
+    model = shop_model(spark, source_dir)
+    return visits.last_visit_attribution(model.stg_orders, visits.stg_visits(read_visits(spark, source_dir)), model.dim_marketing_campaigns)
+
+
+def conversion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of site visits that led to an order, by campaign and channel."""
+    from storeledger.plans import visits
+    from storeledger.sources.tables import read_visits
+
+    model = shop_model(spark, source_dir)
+    return visits.conversion_rates(visits.stg_visits(read_visits(spark, source_dir)), model.stg_orders, model.dim_marketing_campaigns)
+
+
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose successful payments differ from their net revenue, under- or overpaid."""
     model = shop_model(spark, source_dir)

@@ -54,6 +54,9 @@ RAW_DDL: dict[str, str] = {
 #: The order in which a load manifest lists the raw tables.
 RAW_TABLES: tuple[str, ...] = tuple(RAW_DDL)
 
+#: The log of site visits, which isn't part of the daily load.
+VISITS_DDL = "visit_id bigint, customer_id string, visit_time timestamp_ntz, campaign_id string, order_id string"
+
 INGESTION_LOG_DDL = (
     "log_id int, file_name string, table_name string, rows_loaded int, "
     "load_status string, loaded_at timestamp_ntz, error_message string"

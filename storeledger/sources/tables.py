@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.schemas import RAW_TABLES, raw_schema
+from storeledger.schemas import RAW_TABLES, VISITS_DDL, ddl_schema, raw_schema
+from storeledger.sources.landing import read_landing_csv
 
 
 def source_path(folder: str, table: str, fmt: str = "parquet") -> str:
@@ -27,22 +29,30 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in raw_schema(table).fields])
 
 
-def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table from ``folder`` (Parquet, or CSV with a header).
+def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str | None = None) -> DataFrame:
+    """Read one raw table from ``folder``: Parquet, or CSV with a header. Without a format, CSV is read where there is no Parquet.
 
     Parquet is read with the declared schema, which binds columns by name and
     skips schema inference; CSV is read as text and converted by name.
     """
-    path = source_path(folder, table, fmt)
-    if fmt == "csv":
-        return conform(spark.read.option("header", True).csv(path), table)
-    return spark.read.schema(raw_schema(table)).format(fmt).load(path)
+    if fmt != "csv":
+        try:
+            return spark.read.schema(raw_schema(table)).format(fmt or "parquet").load(source_path(folder, table))
+        except AnalysisException as exc:
+            if fmt or exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return conform(read_landing_csv(spark, source_path(folder, table, "csv")), table)
+
+
+def read_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of site visits that lies beside the raw tables."""
+    return spark.read.schema(ddl_schema(VISITS_DDL)).parquet(source_path(folder, "visits"))
 
 
 class RawTables(Mapping[str, DataFrame]):
     """The raw tables of a folder, each opened on first use."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str | None = None):
         self.spark, self.folder, self.fmt = spark, folder, fmt
         self._opened: dict[str, DataFrame] = {}
 
@@ -60,6 +70,6 @@ class RawTables(Mapping[str, DataFrame]):
         return len(RAW_TABLES)
 
 
-def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawTables:
+def read_raw_tables(spark: SparkSession, folder: str, fmt: str | None = None) -> RawTables:
     """All eight raw shop tables of ``folder``, keyed by raw table name, opened lazily."""
     return RawTables(spark, folder, fmt)
