@@ -7,22 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.components import connected_components
 from storeledger.llm.storage import checkpointed
+from storeledger.operators.components import connected_components
 
-#: Length of the optional sketches, in words of 64 bits.
+#: Length of the sketches, in words of 64 bits.
 SKETCH_WORDS = 8
 
 
 def groups_by_shared_keys(
-    keyed: DataFrame, percent: int, verify: Callable[[DataFrame], DataFrame], sketches: DataFrame | None = None
+    keyed: DataFrame, percent: int, verify: Callable[[DataFrame], DataFrame], sketches: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Connect the items that share a key and that ``verify`` finds similar.
 
     ``keyed`` has ``id``, ``n`` (the size of the item's set) and ``key``; ``verify``
     keeps the similar ones of a table of pairs (``a``, ``b``). Sets whose sizes alone
     rule out a similarity of ``percent`` hundredths are never verified, nor are those whose
-    ``sketches`` (``id``, ``bits``: ``SKETCH_WORDS`` longs) differ in more bits than similar sets can. Returns
+    ``sketches`` differ in more bits than similar sets can: it gives ``id`` and ``bits`` (``SKETCH_WORDS``
+    longs) for a table of ``id``, and may give other items too. Returns
     ``node``, ``component`` for the items that have a link.
 
     Each item is first verified against the most central one of its key, the one that
@@ -50,11 +51,10 @@ def groups_by_shared_keys(
     )
     apart = placed.groupBy("key").agg(F.min("g").alias("x"), F.max("g").alias("y")).where("x < y").select("key")
     apart = checkpointed(placed.join(apart, "key"))
-    bits_fit = "true"
-    if sketches is not None:
-        apart = apart.join(sketches, "id").select("key", "id", "n", "g", *(F.col("bits")[k].alias(f"s{k}") for k in range(SKETCH_WORDS)))
-        differing = " + ".join(f"bit_count(s{k} ^ t{k})" for k in range(SKETCH_WORDS))
-        bits_fit = f"{100 + percent} * ({differing}) <= {100 - percent} * (n + m)"
+    apart = apart.join(sketches(apart.select("id").distinct()), "id")
+    apart = apart.select("key", "id", "n", "g", *(F.col("bits")[k].alias(f"s{k}") for k in range(SKETCH_WORDS)))
+    differing = " + ".join(f"bit_count(s{k} ^ t{k})" for k in range(SKETCH_WORDS))
+    bits_fit = f"{100 + percent} * ({differing}) <= {100 - percent} * (n + m)"
     names = {"id": "b", "n": "m", "g": "h"} | {f"s{k}": f"t{k}" for k in range(SKETCH_WORDS)}
     others = apart.withColumnsRenamed(names)
     rest = apart.join(others, "key").where(f"g <> h and id < b and {sizes_fit} and {bits_fit}")

@@ -136,7 +136,7 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys"), F.any_value("bits").alias("bits"))
     )
     keyed = classes.select("id", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    groups = groups_by_shared_keys(keyed, percent, lambda pairs: _similar(pairs, docs, size, percent), classes.select("id", "bits"))
+    groups = groups_by_shared_keys(keyed, percent, lambda pairs: _similar(pairs, docs, size, percent), lambda _: classes.select("id", "bits"))
     classes = classes.select("n_shingles", "low", "high", "id").join(
         groups.withColumnRenamed("node", "id"), "id", "left"
     ).select("n_shingles", "low", "high", F.coalesce("component", "id").alias("component"))

@@ -1,49 +1,32 @@
-"""Cutting lineage through the folder that all executors share."""
+"""Tables stored between the steps of an operator, and small ones for broadcasts."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.sources.checkpoints import checkpoint_folder, checkpointed
+
 #: Tables of ids are broadcast up to this number of rows (8 bytes each), and joined by a shuffle beyond.
 BROADCAST_IDS = 2_000_000
 
 
-def _set_folder(df: DataFrame) -> None:
-    """Give the session the checkpoint folder that its settings name.
-
-    Only a local session that names none gets a temporary folder of its own.
-    """
-    context = df.sparkSession.sparkContext
-    if context._jsc.sc().getCheckpointDir().isEmpty():
-        folder = context.getConf().get("spark.checkpoint.dir")
-        if not folder:
-            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="checkpoints-")
-        context.setCheckpointDir(folder)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the session's checkpoint folder and return it without its lineage."""
-    _set_folder(df)
-    return df.checkpoint()
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, which takes half the space for tables of many short rows.
 
     Spark's cleaner leaves the table in place; it goes with the session's checkpoint folder.
     """
-    _set_folder(df)
-    path = f"{df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().get()}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_folder(df)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(ids: DataFrame) -> DataFrame:
-    """Mark a table of ids for a broadcast if it is counted to be small enough."""
-    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
+def broadcast_if_small(ids: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Mark a table of ids for a broadcast if it is counted to be small enough; if it holds lists, ``items`` has a row for each entry."""
+    counted = ids if items is None else items
+    return F.broadcast(ids) if counted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
+
+
+__all__ = ["broadcast_if_small", "checkpointed", "stored"]
