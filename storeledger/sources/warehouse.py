@@ -34,7 +34,7 @@ MONTH = "stored_month"
 
 def with_month(df: DataFrame) -> DataFrame:
     """Add the month under which rows with an ``order_date`` are stored."""
-    return df.withColumn(MONTH, F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("none")))
+    return df.withColumn(MONTH, F.coalesce(F.date_format("order_date", "'m'yyyy-MM"), F.lit("none")))
 
 
 class Warehouse:
@@ -73,6 +73,8 @@ class Warehouse:
             name, df = item
             if name in by_month:
                 with_month(df).write.mode("overwrite").partitionBy(MONTH).parquet(self.path(namespace, name))
+                if self.try_read(namespace, name) is None:  # no row, so no folder: leave one that tells the columns
+                    df.limit(0).write.parquet(f"{self.path(namespace, name)}/{MONTH}=none")
             else:
                 df.write.mode("overwrite").parquet(self.path(namespace, name))
             return name

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storeledger import jobs
 from storeledger.plans.marts import mart_product_performance, product_performance_by_line
 from storeledger.plans.model import ShopModel
-from storeledger.schemas import RAW_TABLES, raw_schema
+from storeledger.schemas import RAW_TABLES, VISITS_DDL, ddl_schema, raw_schema
 from storeledger.sources.tables import read_raw_tables
 
 from conftest import data_dir
@@ -31,6 +31,7 @@ def empty_source(spark):
     folder = tempfile.mkdtemp(prefix="empty-source-")
     for table in RAW_TABLES:
         spark.createDataFrame([], raw_schema(table)).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    spark.createDataFrame([], ddl_schema(VISITS_DDL)).write.parquet(os.path.join(folder, "visits.parquet"))
     return folder
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from storeledger.plans import marts, quality, reports
+from storeledger.plans import dashboard, marts, quality, reports
 from storeledger.plans.model import ShopModel
 from storeledger.schemas import RAW_TABLES, raw_schema
 from storeledger.sources.tables import read_raw_tables
@@ -89,6 +89,64 @@ def test_daily_revenue(tiny):
     assert r.average_order_value == D("10.80")
 
 
+def values(df) -> list[tuple]:
+    return [tuple(row) for row in df.collect()]
+
+
+def test_customer_totals_cover_every_status(tiny):
+    assert sorted(values(tiny.int_customer_orders)) == [
+        ("C1", 2, DAY(2024, 1, 1), DAY(2024, 1, 1), D("21.60"), 10.8),
+        ("C2", 1, DAY(2024, 1, 2), DAY(2024, 1, 2), D("21.60"), 21.6),
+    ]
+    rows = {r.customer_id: r for r in tiny.dim_customers.collect()}
+    assert (rows["C1"].full_name, rows["C1"].lifetime_value, rows["C1"].is_repeat_customer) == ("A C1", D("21.60"), True)
+    assert (rows["C3"].total_orders, rows["C3"].first_order_date, rows["C3"].lifetime_value, rows["C3"].average_order_value) == (0, None, D("0.00"), 0.0)
+
+
+def test_category_reports_put_missing_ratios_where_each_defines_it(tiny):
+    # toys: four fanned-out units of P1 for 43.20 at a cost of 16, and one of P2 for 21.60; games never sold
+    products = tiny.mart_product_performance
+    assert values(reports.category_profitability(products)) == [
+        ("Games", 1, None, None, None, None), ("Toys", 2, 5, D("64.80"), D("48.80"), D("0.7531"))]
+    assert values(reports.category_refund_rates(products)) == [
+        ("Games", None, 0, None, D("0.00"), None), ("Toys", 5, 1, D("64.80"), D("43.20"), D("66.67"))]
+    assert values(dashboard.category_revenue(products)) == [("Toys", D("64.80")), ("Games", None)]
+    assert values(dashboard.category_margin(products)) == [
+        ("Toys", D("64.80"), D("16.00"), pytest.approx(100 * 48.8 / 64.8)), ("Games", None, None, None)]
+    assert values(dashboard.category_refund_leakage(products)) == [
+        ("Toys", D("64.80"), D("43.20"), pytest.approx(100 * 43.2 / 64.8)), ("Games", None, D("0.00"), None)]
+
+
+def test_campaign_reports_leave_organic_out(tiny):
+    campaigns = tiny.mart_campaign_performance
+    assert values(reports.paid_campaign_returns(campaigns)) == [
+        ("One", "Email", D("100.00"), 1, D("21.60"), D("0.22")), ("Two", "Email", D("50.00"), 0, D("0.00"), D("0.00"))]
+    assert values(dashboard.campaign_roi_ranking(campaigns)) == [("MC1", "One", "Email", D("0.22")), ("MC2", "Two", "Email", D("0.00"))]
+
+
+def test_revenue_series_skip_cancelled_days(tiny):
+    daily = tiny.mart_daily_revenue
+    assert values(reports.recent_daily_revenue(daily)) == [(DAY(2024, 1, 1), 2, D("21.60"), D("10.80"), 2)]
+    assert values(dashboard.daily_revenue_series(daily)) == [(DAY(2024, 1, 1), D("21.60"))]
+    assert values(dashboard.monthly_revenue(daily)) == [("2024-01", D("21.60"))]
+
+
+def test_segment_reports_keep_customers_without_a_segment(tiny):
+    buyers = marts.buyers(tiny.dim_customers)
+    assert values(dashboard.segment_revenue_share(buyers)) == [(None, D("43.20"), 1.0)]
+    assert values(dashboard.segment_purchase_stats(buyers)) == [(None, 2, 1.5, pytest.approx(21.6))]
+    assert values(dashboard.top_customer_contacts(buyers)) == [
+        ("A C1", None, None, 2, D("21.60"), 10.8), ("A C2", None, None, 1, D("21.60"), 21.6)]
+
+
+def test_counts_of_rows_and_late_orders(tiny):
+    assert values(quality.rule_order_not_future(tiny.fact_orders, DAY(2024, 1, 1))) == [("O3", DAY(2024, 1, 2))]
+    rows = dict((t, (raw, kept)) for t, raw, kept in values(quality.row_count_reconciliation(tiny.raw, tiny)))
+    assert rows["shop_orders"] == (4, 3) and rows["payments"] == (3, 2) and rows["marketing_campaigns"] == (2, 3)
+    assert set(values(quality.duplicate_key_counts(tiny))) == {
+        (t, 0) for t in ("dim_customers", "dim_products", "dim_marketing_campaigns", "fact_orders")}
+
+
 def test_lifetime_value_counts_cancelled_orders(tiny):
     rows = {r.customer_id: r for r in tiny.mart_customer_lifetime_value.collect()}
     assert set(rows) == {"C1", "C2"}
