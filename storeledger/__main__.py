@@ -18,7 +18,10 @@ import inspect
 import sys
 
 from storeledger import jobs
+from storeledger.plans.build import last_run_failed, warehouse_build
 from storeledger.session import build_session
+from storeledger.sources.load import folder_manifest
+from storeledger.sources.warehouse import Warehouse
 
 
 #: Jobs that report failures as rows, and what marks such a row; ``run`` then exits with 1.
@@ -64,12 +67,10 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(args.out)
         else:
             result.show(args.show, truncate=False)
+        if args.job == "warehouse_build":
+            return int(last_run_failed(Warehouse.for_source(spark, args.source_dir, args.job)))
         return int(args.job in FAILED_ROWS and not result.where(FAILED_ROWS[args.job]).isEmpty())
 
-    from storeledger.plans.build import warehouse_build
-    from storeledger.sources.load import folder_manifest
-    from storeledger.sources.warehouse import Warehouse
-
     warehouse = Warehouse.for_source(spark, args.source_dir)
     manifest = folder_manifest(args.source_dir, args.format)
     outcome = warehouse_build(spark, manifest, warehouse, as_of=args.as_of)

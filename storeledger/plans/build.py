@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,8 @@ MART_TABLES = (
 #: The fourteen stored star and mart tables that are counted (all but the calendar).
 COUNTED_TABLES = tuple(t for t in STAR_TABLES if t != "dim_date") + MART_TABLES
 
+#: The history of runs of the daily job.
+RUNS_DDL = "run_id string, started_at timestamp_ntz, ended_at timestamp_ntz, outcome string, message string"
 _COUNTS = "table_name string, row_count bigint"
 
 
@@ -140,10 +143,43 @@ def warehouse_build(
 ) -> BuildOutcome:
     """The daily job: load, stage, model, test, and export plus report only when every test passes.
 
+    How the run ended is added to ``reports.runs``, also if it stops with an error.
+
     A raw table that failed to load is stored empty and everything after it
     sees no rows.  Rerunning after a stop at any step rebuilds every layer in
     full and gives the same tables.
     """
+    started = dt.datetime.now().replace(microsecond=0)
+    try:
+        outcome = _build(spark, manifest, warehouse, export_dir, as_of, loaded_at)
+    except Exception as exc:
+        record_run(warehouse, started, False, f"{type(exc).__name__}: {exc}")
+        raise
+    record_run(warehouse, started, outcome.ok, outcome.message)
+    return outcome
+
+
+def record_run(warehouse: Warehouse, started: dt.datetime, ok: bool, message: str) -> None:
+    """Add one row to the history of runs: its id, start and end, ``SUCCESS`` or ``FAILED``, and why."""
+    ended = dt.datetime.now().replace(microsecond=0)
+    row = (uuid.uuid4().hex, started, ended, "SUCCESS" if ok else "FAILED", message)
+    warehouse.write(warehouse.spark.createDataFrame([row], ddl_schema(RUNS_DDL)), REPORTS, "runs", mode="append")
+
+
+def last_run_failed(warehouse: Warehouse) -> bool:
+    """Whether the latest recorded run of the daily job failed."""
+    latest = warehouse.read(REPORTS, "runs").orderBy(F.desc("ended_at"), F.desc("started_at")).first()
+    return latest.outcome == "FAILED"
+
+
+def _build(
+    spark: SparkSession,
+    manifest: list[LoadSpec],
+    warehouse: Warehouse,
+    export_dir: str | None,
+    as_of: dt.date | None,
+    loaded_at: dt.datetime | None,
+) -> BuildOutcome:
     load = raw_load(spark, manifest, warehouse, loaded_at=loaded_at)
     raw = read_loaded_raw(warehouse)
     staging_build(raw, warehouse)

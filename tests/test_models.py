@@ -103,6 +103,17 @@ def test_customer_totals_cover_every_status(tiny):
     assert (rows["C3"].total_orders, rows["C3"].first_order_date, rows["C3"].lifetime_value, rows["C3"].average_order_value) == (0, None, D("0.00"), 0.0)
 
 
+def test_facts_carry_their_order(tiny):
+    first = ("C1", DAY(2024, 1, 1))
+    pick = lambda df, *columns: sorted(values(df.select(*columns)), key=str)
+    assert pick(tiny.fact_order_items, "order_item_id", "product_id", "campaign_id", "customer_id", "order_date", "item_total") == [
+        ("L1", "P1", "MC1", *first, D("21.60")), ("L2", "P2", "organic", "C2", DAY(2024, 1, 2), D("21.60"))]
+    assert pick(tiny.fact_shipments, "shipment_id", "customer_id", "order_date", "delivery_duration_days", "is_delayed") == [
+        ("H1", *first, 3, 1), ("H2", *first, None, 0)]
+    assert pick(tiny.fact_refunds, "refund_id", "customer_id", "order_date", "refund_status", "refund_amount") == [
+        ("R1", *first, "processed", D("5.00")), ("R2", *first, "processed", D("30.00"))]
+
+
 def test_category_reports_put_missing_ratios_where_each_defines_it(tiny):
     # toys: four fanned-out units of P1 for 43.20 at a cost of 16, and one of P2 for 21.60; games never sold
     products = tiny.mart_product_performance

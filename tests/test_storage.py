@@ -182,12 +182,15 @@ def test_daily_job_exports_only_when_every_test_passes(spark):
     failed = build.warehouse_build(spark, folder_manifest(dirty), warehouse, as_of=dt.date(2025, 12, 31))
     assert not failed.ok and not failed.exported
     assert {r.exported for r in failed.tables.collect()} == {False}
+    assert build.last_run_failed(warehouse)
+    build.record_run(warehouse, dt.datetime(2030, 1, 1), True, "made up: a later run")
+    assert [r.outcome for r in warehouse.read("reports", "runs").orderBy("started_at").collect()] == ["FAILED", "SUCCESS"]
 
     clean = _clean_subset(spark, dirty)
     warehouse = _fresh_warehouse(spark)
     passed = build.warehouse_build(spark, folder_manifest(clean), warehouse, as_of=dt.date(2025, 12, 31))
     assert passed.tests_ok, passed.message
-    assert passed.ok and passed.exported
+    assert passed.ok and passed.exported and not build.last_run_failed(warehouse)
     flags = {r.table_name: r.exported for r in passed.tables.collect()}
     assert {t for t, f in flags.items() if f} == set(EXPORTED_TABLES)
     scorecard = warehouse.read("reports", "quality_scorecard").collect()
