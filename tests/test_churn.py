@@ -51,7 +51,7 @@ def test_held_out_quality_and_scores(spark):
     churn = train_churn_model(model.fact_orders, dt.date(2025, 12, 31))
     assert churn.held_out_rows > 100
     assert churn.held_out_auc > 0.6  # better than chance on customers the model never saw
-    scored = customer_churn_prediction(spark, data_dir("sf0.01"))
+    scored = customer_churn_prediction(spark, data_dir("sf0.01"), as_of=dt.date(2025, 12, 31))
     assert scored.columns[: len(FEATURES) + 1] == ["customer_id", *FEATURES]
     assert scored.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
     buyers = (
