@@ -3,13 +3,15 @@
 Checks report; they never remove rows.  Every function takes a ``tables``
 object with a ``table(name)`` method (the lazy ``ShopModel`` or the stored
 warehouse), so the same check runs on freshly built plans or on stored tables.
-Counting reports are one small plan whose values are scalar subqueries over
-the checked tables, so nothing but the counts reaches Spark's driver.
+The test suite and the scorecard read each table once and count all its
+values together; smaller reports are scalar subqueries over the checked tables.
+Nothing but the counts reaches Spark's driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 from typing import Protocol
 
@@ -22,6 +24,7 @@ from storeledger.operators.checks import (
     check_unique,
     not_in_count,
 )
+from storeledger.operators.tally import Counted, tally, with_figures
 
 
 class Tables(Protocol):
@@ -73,16 +76,41 @@ def _count(df: DataFrame, alias: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+#: Rules that look at single rows: rule name -> (model it reads, condition of a violation on the as-of day).
+ROW_RULES: dict[str, tuple[str, Callable[[dt.date | None], Column]]] = {
+    "rule_payment_positive": (
+        "fact_payments",
+        lambda _: (F.col("payment_status") == "success") & (F.col("payment_amount") <= 0),
+    ),
+    "rule_quantity_positive": ("fact_order_items", lambda _: F.col("quantity") <= 0),
+    "rule_delivered_has_date": (
+        "fact_shipments",
+        lambda _: (F.col("shipment_status") == "delivered") & F.col("actual_delivery_date").isNull(),
+    ),
+    "rule_delivery_after_shipment": (
+        "fact_shipments",
+        lambda _: F.col("actual_delivery_date") < F.col("shipment_date"),
+    ),
+    "rule_order_not_future": (
+        "fact_orders",
+        lambda as_of: F.col("order_date") > (F.lit(as_of) if as_of is not None else F.current_date()),
+    ),
+}
+
+
+def _violations(df: DataFrame, rule: str, as_of: dt.date | None = None) -> DataFrame:
+    return df.filter(ROW_RULES[rule][1](as_of))
+
+
 def rule_payment_positive(fact_payments: DataFrame) -> DataFrame:
     """Successful payments whose amount is zero or negative."""
-    return fact_payments.filter(
-        (F.col("payment_status") == "success") & (F.col("payment_amount") <= 0)
-    ).select("payment_id", "order_id", "payment_amount", "payment_status")
+    found = _violations(fact_payments, "rule_payment_positive")
+    return found.select("payment_id", "order_id", "payment_amount", "payment_status")
 
 
 def rule_quantity_positive(fact_order_items: DataFrame) -> DataFrame:
     """Order lines whose quantity is zero or negative."""
-    return fact_order_items.filter(F.col("quantity") <= 0).select("order_item_id", "order_id", "quantity")
+    return _violations(fact_order_items, "rule_quantity_positive").select("order_item_id", "order_id", "quantity")
 
 
 def rule_refund_within_order(fact_refunds: DataFrame, fact_orders: DataFrame) -> DataFrame:
@@ -100,46 +128,46 @@ def rule_refund_within_order(fact_refunds: DataFrame, fact_orders: DataFrame) ->
 
 def rule_delivered_has_date(fact_shipments: DataFrame) -> DataFrame:
     """Shipments marked delivered that have no delivery date."""
-    return fact_shipments.filter(
-        (F.col("shipment_status") == "delivered") & F.col("actual_delivery_date").isNull()
-    ).select("shipment_id", "order_id", "shipment_status", "actual_delivery_date")
+    found = _violations(fact_shipments, "rule_delivered_has_date")
+    return found.select("shipment_id", "order_id", "shipment_status", "actual_delivery_date")
 
 
 def rule_delivery_after_shipment(fact_shipments: DataFrame) -> DataFrame:
     """Shipments delivered before they were shipped (the same day passes)."""
-    return fact_shipments.filter(F.col("actual_delivery_date") < F.col("shipment_date")).select(
-        "shipment_id", "shipment_date", "actual_delivery_date"
-    )
+    found = _violations(fact_shipments, "rule_delivery_after_shipment")
+    return found.select("shipment_id", "shipment_date", "actual_delivery_date")
 
 
 def rule_order_not_future(fact_orders: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Orders dated after ``as_of`` (default: today)."""
-    day = F.lit(as_of) if as_of is not None else F.current_date()
-    return fact_orders.filter(F.col("order_date") > day).select("order_id", "order_date")
-
-
-def business_rules(tables: Tables, as_of: dt.date | None = None) -> dict[str, tuple[str, DataFrame]]:
-    """Rule name -> (model it reads, violating rows)."""
-    return {
-        "rule_payment_positive": ("fact_payments", rule_payment_positive(tables.table("fact_payments"))),
-        "rule_quantity_positive": (
-            "fact_order_items",
-            rule_quantity_positive(tables.table("fact_order_items")),
-        ),
-        "rule_refund_within_order": (
-            "fact_refunds",
-            rule_refund_within_order(tables.table("fact_refunds"), tables.table("fact_orders")),
-        ),
-        "rule_delivered_has_date": (
-            "fact_shipments",
-            rule_delivered_has_date(tables.table("fact_shipments")),
-        ),
-        "rule_delivery_after_shipment": (
-            "fact_shipments",
-            rule_delivery_after_shipment(tables.table("fact_shipments")),
-        ),
-        "rule_order_not_future": ("fact_orders", rule_order_not_future(tables.table("fact_orders"), as_of)),
-    }
+    return _violations(fact_orders, "rule_order_not_future", as_of).select("order_id", "order_date")
+
+
+#: Every business rule and the model it is about, in the order of reports.
+RULES = {
+    "rule_payment_positive": "fact_payments",
+    "rule_quantity_positive": "fact_order_items",
+    "rule_refund_within_order": "fact_refunds",
+    "rule_delivered_has_date": "fact_shipments",
+    "rule_delivery_after_shipment": "fact_shipments",
+    "rule_order_not_future": "fact_orders",
+}
+
+
+def _figures(tables: Tables, columns: list[tuple[str, Counted]], as_of: dt.date | None) -> DataFrame:
+    """Count the values of model columns, and under each rule's name its violations (as rows without a value).
+
+    Each model is read once, whatever the number of checks on it.
+    """
+    rules = [(model, Counted(rule, 0, F.lit(None), broken(as_of))) for rule, (model, broken) in ROW_RULES.items()]
+    by_model: dict[str, list[Counted]] = {}
+    for model, counted in [*columns, *rules]:
+        by_model.setdefault(model, []).append(counted)
+    too_high = rule_refund_within_order(tables.table("fact_refunds"), tables.table("fact_orders"))
+    return tally(
+        [(tables.table(model), counted) for model, counted in by_model.items()]
+        + [(too_high, [Counted("rule_refund_within_order", 0, F.lit(None))])]
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -279,26 +307,36 @@ def check_accepted_values_all(tables: Tables) -> DataFrame:
     )
 
 
+def _places(relationships: list[tuple[str, str, str, str]]) -> dict[tuple[str, str], tuple[str, int]]:
+    """Where the values of each child column are counted: under the parent's column, on a side of their own."""
+    places: dict[tuple[str, str], tuple[str, int]] = {}
+    for child, fk, parent, pk in relationships:
+        domain = f"{parent}.{pk}"
+        places[child, fk] = domain, 1 + sum(d == domain for d, _ in places.values())
+    return places
+
+
 def test_suite(tables: Tables, as_of: dt.date | None = None) -> DataFrame:
     """Run all 56 declared tests: one row per test with its failures and PASS/FAIL."""
-    rows: list[tuple] = []
-    for m, c in UNIQUE_TESTS:
-        rows.append((m, "unique", c, _count_of(check_unique(tables.table(m), c))))
-    nulls = _null_counts_by_model(tables)
+    children = _places(RELATIONSHIP_TESTS)
+    accepted = {(m, c): values for m, c, values in ACCEPTED_VALUES_TESTS}
+    place = lambda m, c: children.get((m, c), (f"{m}.{c}", 0))
+    columns = []
+    for m, c in dict.fromkeys([*UNIQUE_TESTS, *NOT_NULL_TESTS, *children, *accepted]):
+        # of columns with accepted values only the others are counted
+        wanted = F.col(c).isNull() | ~F.col(c).isin(*accepted[m, c]) if (m, c) in accepted else None
+        columns.append((m, Counted(*place(m, c), F.col(c), wanted)))
+    tests = [(m, "unique", c, f"{m}.{c}", "repeated") for m, c in UNIQUE_TESTS]
     for m, c in NOT_NULL_TESTS:
-        rows.append((m, "not_null", c, nulls[(m, c)]))
-    for child, fk, parent, pk in RELATIONSHIP_TESTS:
-        orphans = check_relationships(tables.table(child), fk, tables.table(parent), pk)
-        rows.append((child, "relationships", fk, _count_of(orphans)))
-    for m, c, values in ACCEPTED_VALUES_TESTS:
-        rows.append((m, "accepted_values", c, _count_of(check_accepted_values(tables.table(m), c, values))))
-    for name, (model, violations) in business_rules(tables, as_of).items():
-        rows.append((model, name, None, _count_of(violations)))
-    results = _table_of_values(
-        _session(tables),
-        [("model", "string"), ("test", "string"), ("column_name", "string"), ("failures", "bigint")],
-        rows,
-    )
+        domain, side = place(m, c)
+        tests.append((m, "not_null", c, domain, f"null_{side}"))
+    for (m, c), (domain, side) in children.items():
+        tests.append((m, "relationships", c, domain, f"unmatched_{side}"))
+    tests += [(m, "accepted_values", c, f"{m}.{c}", "keys") for m, c in accepted]
+    tests += [(model, rule, None, rule, "null_0") for rule, model in RULES.items()]
+    names = ("model", "test", "column_name", "domain", "measure")
+    listed = _table_of_values(_session(tables), [(name, "string") for name in names], tests)
+    results = with_figures(listed, _figures(tables, columns, as_of), "failures")
     return results.withColumn("status", F.when(F.col("failures") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")))
 
 
@@ -410,15 +448,18 @@ WARNING_CHECKS = ("payment_not_positive", "quantity_not_positive", "refund_over_
 def quality_scorecard(tables: Tables, as_of: dt.date | None = None) -> DataFrame:
     """Fifteen graded checks: PASS at zero, else WARNING for three rules and FAIL for the rest."""
     names = {"dim_customers": "customers", "dim_products": "products", "dim_marketing_campaigns": "campaigns"}
-    rows = [
-        (f"duplicate_{names[t]}", _duplicate_count(tables.table(t), key))
-        for t, key in DUPLICATE_KEY_TABLES
-        if t in names
-    ]
-    rows += _orphan_counts(tables)
-    rules = business_rules(tables, as_of)
-    rows += [(check, _count_of(rules[rule][1])) for check, rule in SCORECARD_RULES.items()]
-    checks = _table_of_values(_session(tables), [("check_name", "string"), ("violations", "bigint")], rows)
+    keys = [(t, key) for t, key in DUPLICATE_KEY_TABLES if t in names]
+    children = _places([orphan_check[1:] for orphan_check in ORPHAN_CHECKS])
+    parents = dict.fromkeys([*keys, *((parent, pk) for *_, parent, pk in ORPHAN_CHECKS)])
+    columns = [(t, Counted(f"{t}.{key}", 0, F.col(key))) for t, key in parents]
+    columns += [(t, Counted(*place, F.col(fk))) for (t, fk), place in children.items()]
+    rows = [(f"duplicate_{names[t]}", f"{t}.{key}", "surplus") for t, key in keys]
+    for name, child, fk, *_ in ORPHAN_CHECKS:
+        domain, side = children[child, fk]
+        rows.append((name, domain, f"not_in_{side}"))
+    rows += [(check, rule, "null_0") for check, rule in SCORECARD_RULES.items()]
+    listed = _table_of_values(_session(tables), [(name, "string") for name in ("check_name", "domain", "measure")], rows)
+    checks = with_figures(listed, _figures(tables, columns, as_of), "violations")
     return checks.withColumn(
         "status",
         F.when(F.col("violations") == 0, F.lit("PASS"))
