@@ -587,7 +587,8 @@ def customer_churn_prediction(spark: SparkSession, source_dir: str, as_of: dt.da
     """Churn probability of every purchasing customer, from purchase frequency and return history."""
     from storeledger.plans.churn import customer_churn_prediction as predict
 
-    return predict(shop_model(spark, source_dir).fact_orders, as_of or dt.date.today())
+    model = shop_model(spark, source_dir)
+    return predict(model.fact_orders, model.fact_refunds, model.stg_customers, as_of or dt.date.today())
 
 
 def customer_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:

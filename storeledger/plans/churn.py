@@ -1,30 +1,34 @@
 """Churn prediction: which customers are likely to stop buying.
 
-A customer has *churned* at a cut-off day if they place no order in the
-``horizon_days`` after it.  Features describe each purchasing customer as of a
-day, from their staged orders, order revenue and refunds:
+A customer has *churned* at a cut-off day if they buy nothing in the
+``horizon_days`` after it.  Purchases are orders that weren't cancelled, of
+customers in the customer table.  Features describe each customer by what was
+known on a day, so that a later refund can't give the answer away:
 
 - recency (days since the last order), tenure (days since the first order),
 - frequency (orders), orders in the last 90 days, spend and average order value,
-- return history: share of orders refunded, processed refund amount, share of
-  orders returned or cancelled.
+- return history: share of orders refunded by that day, and the amount.
 
 Training uses features as of ``as_of - horizon_days`` and labels from the
 following ``horizon_days``; the model (standardised logistic regression, trained
 by Spark ML on the cluster) then scores every purchasing customer with
-features as of ``as_of``.  Customers are split into training and held-out
-sets by a hash of their id, so the held-out quality is reproducible.
-Orders without a date, or dated after ``as_of``, are ignored.
+features as of ``as_of``.  Orders without a date, or dated after ``as_of``, are ignored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.sources.checkpoints import checkpointed
+
 FEATURES = [
     "recency_days",
     "tenure_days",
@@ -34,113 +38,93 @@ FEATURES = [
     "average_order_value",
     "refunded_share",
     "refunded_amount",
-    "returned_share",
-    "cancelled_share",
 ]
 
 
-def customer_features(fact_orders: DataFrame, as_of) -> DataFrame:
-    """One row per customer with an order on or before ``as_of``: the churn features."""
-    day = F.lit(as_of).cast("date")
-    orders = fact_orders.filter(
-        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & (F.col("order_date") <= day)
+def purchases(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Dated orders of known customers, without the cancelled ones."""
+    bought = fact_orders.where("order_date is not null and order_status is distinct from 'cancelled'")
+    return bought.select("order_id", "customer_id", "order_date", "net_revenue").join(
+        customers.select("customer_id"), "customer_id", "left_semi"
     )
-    per_customer = orders.groupBy("customer_id").agg(
+
+
+def customer_features(bought: DataFrame, fact_refunds: DataFrame, day: dt.date) -> DataFrame:
+    """One row per customer with a purchase on or before ``day``, described by what was known then."""
+    until = F.lit(day)
+    paid_back = fact_refunds.where((F.col("refund_status") == "processed") & (F.col("refund_date") <= until))
+    paid_back = paid_back.groupBy("order_id").agg(F.sum("refund_amount").alias("refunded"))
+    known = bought.where(F.col("order_date") <= until).join(paid_back, "order_id", "left")
+    per_customer = known.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"),
         F.min("order_date").alias("first_order"),
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(F.col("order_date") > F.date_sub(day, 90)).alias("recent_orders"),
+        F.count("*").cast("double").alias("orders"),
+        F.count_if(F.col("order_date") > F.date_sub(until, 90)).cast("double").alias("recent_orders"),
         F.sum("net_revenue").cast("double").alias("spend"),
-        F.count_if(F.col("is_refunded")).alias("refunded_orders"),
-        F.sum("refunded_amount").cast("double").alias("refunded_amount"),
-        F.count_if(F.col("order_status") == "returned").alias("returned_orders"),
-        F.count_if(F.col("order_status") == "cancelled").alias("cancelled_orders"),
+        F.count_if(F.col("refunded") > 0).alias("refunded_orders"),
+        F.coalesce(F.sum("refunded"), F.lit(0)).cast("double").alias("refunded_amount"),
     )
-    n = F.col("orders").cast("double")
     return per_customer.select(
         "customer_id",
-        F.datediff(day, "last_order").cast("double").alias("recency_days"),
-        F.datediff(day, "first_order").cast("double").alias("tenure_days"),
-        n.alias("orders"),
-        F.col("recent_orders").cast("double").alias("recent_orders"),
+        F.datediff(until, "last_order").cast("double").alias("recency_days"),
+        F.datediff(until, "first_order").cast("double").alias("tenure_days"),
+        "orders",
+        "recent_orders",
         "spend",
-        (F.col("spend") / n).alias("average_order_value"),
-        (F.col("refunded_orders") / n).alias("refunded_share"),
+        (F.col("spend") / F.col("orders")).alias("average_order_value"),
+        (F.col("refunded_orders") / F.col("orders")).alias("refunded_share"),
         "refunded_amount",
-        (F.col("returned_orders") / n).alias("returned_share"),
-        (F.col("cancelled_orders") / n).alias("cancelled_share"),
     )
 
 
-def churn_labels(fact_orders: DataFrame, cutoff: dt.date, horizon_days: int) -> DataFrame:
-    """Customers ordering on or before ``cutoff``: 1 if they order nothing in the horizon after it."""
+def churn_examples(bought: DataFrame, fact_refunds: DataFrame, cutoff: dt.date, horizon_days: int = 90) -> DataFrame:
+    """Features of each customer at ``cutoff``, and ``label``: 1 if they bought nothing in the horizon after it."""
     end = cutoff + dt.timedelta(days=horizon_days)
-    activity = fact_orders.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    return activity.groupBy("customer_id").agg(
-        F.count_if(F.col("order_date") <= F.lit(cutoff)).alias("before"),
-        F.count_if((F.col("order_date") > F.lit(cutoff)) & (F.col("order_date") <= F.lit(end))).alias("after"),
-    ).filter(F.col("before") > 0).select("customer_id", (F.col("after") == 0).cast("double").alias("label"))
-
-
-def _held_out(share: float, seed: int):
-    return F.pmod(F.xxhash64(F.lit(seed), F.col("customer_id")), F.lit(1000)) < int(share * 1000)
-
-
-@dataclass(frozen=True)
-class ChurnModel:
-    pipeline_model: object
-    held_out_auc: float
-    held_out_rows: int
+    stayed = bought.where((F.col("order_date") > F.lit(cutoff)) & (F.col("order_date") <= F.lit(end)))
+    stayed = stayed.select("customer_id").distinct().withColumn("stayed", F.lit(True))
+    examples = customer_features(bought, fact_refunds, cutoff).join(stayed, "customer_id", "left")
+    return examples.withColumn("label", F.col("stayed").isNull().cast("double")).drop("stayed")
 
 
-def train_churn_model(
-    fact_orders: DataFrame,
-    as_of: dt.date,
-    horizon_days: int = 90,
-    held_out_share: float = 0.25,
-    seed: int = 17,
-) -> ChurnModel:
-    """Fit the churn model on features at ``as_of - horizon`` and report held-out AUC."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    cutoff = as_of - dt.timedelta(days=horizon_days)
-    labels = churn_labels(fact_orders, cutoff, horizon_days)
-    examples = customer_features(fact_orders, cutoff).join(labels, "customer_id")
-    held_out = _held_out(held_out_share, seed)
-    train, test = examples.filter(~held_out), examples.filter(held_out)
-    pipeline = Pipeline(
+def fit_churn_model(examples: DataFrame) -> PipelineModel:
+    """Standardised logistic regression on churn examples; there must be at least one."""
+    return Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
+            VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
-    )
-    fitted = pipeline.fit(train)
-    scored = fitted.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    return ChurnModel(fitted, float(auc), test.count())
+    ).fit(examples)
+
+
+def held_out_auc(examples: DataFrame, share: float = 0.25, seed: int = 17) -> float:
+    """Area under the ROC curve on a ``share`` of the customers, for a model trained on the others."""
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(1000)) < int(share * 1000)
+    scored = fit_churn_model(examples.where(~held_out)).transform(examples.where(held_out))
+    return BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
 
 
 def customer_churn_prediction(
     fact_orders: DataFrame,
+    fact_refunds: DataFrame,
+    customers: DataFrame,
     as_of: dt.date,
     horizon_days: int = 90,
     threshold: float = 0.5,
 ) -> DataFrame:
     """Churn probability for every purchasing customer as of ``as_of``.
 
-    Columns: customer_id, the features, churn_probability and
-    predicted_churn (probability >= ``threshold``).
+    Columns: customer_id, the features, churn_probability and predicted_churn
+    (probability >= ``threshold``). Both are NULL if no customer bought
+    anything before the horizon, as there is nothing to learn from.
     """
-    from pyspark.ml.functions import vector_to_array
-
-    model = train_churn_model(fact_orders, as_of, horizon_days)
-    current = customer_features(fact_orders, as_of)
-    scored = model.pipeline_model.transform(current)
-    probability = vector_to_array("probability")[1]
+    bought = checkpointed(purchases(fact_orders, customers))
+    examples = checkpointed(churn_examples(bought, fact_refunds, as_of - dt.timedelta(days=horizon_days), horizon_days))
+    current = customer_features(bought, fact_refunds, as_of)
+    if examples.isEmpty():
+        scored, probability = current, F.lit(None).cast("double")
+    else:
+        scored, probability = fit_churn_model(examples).transform(current), vector_to_array("probability")[1]
     return scored.select(
         "customer_id",
         *FEATURES,

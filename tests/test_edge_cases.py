@@ -22,8 +22,6 @@ ALL_JOBS = sorted(
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "shop_model"
 )
-# Training needs at least one customer of each outcome.
-NEEDS_ROWS = {"customer_churn_prediction"}
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +33,7 @@ def empty_source(spark):
     return folder
 
 
-@pytest.mark.parametrize("name", [n for n in ALL_JOBS if n not in NEEDS_ROWS])
+@pytest.mark.parametrize("name", ALL_JOBS)
 def test_job_runs_on_empty_tables(spark, empty_source, name):
     result = getattr(jobs, name)(spark, empty_source)
     rows = result.collect()
