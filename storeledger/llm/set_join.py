@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.grouping import SKETCH_WORDS, groups_by_shared_keys
 from storeledger.llm.storage import broadcast_if_small, checkpointed
-from storeledger.llm.text import LOWER, mix, text_chunks, windows, words
+from storeledger.llm.text import LOWER, mix, row_slices, text_chunks, windows, words
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -68,7 +68,7 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
 
 def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def run(batches):
-        for batch in batches:
+        for batch in row_slices(batches):
             n, low, high, keys, bits = [], [], [], [], []
             for s in shingle_sets(batch, size):
                 n.append(len(s))
@@ -93,7 +93,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     """The rows of ``pairs`` (a, b) whose texts' shingle sets are similar enough, counted exactly."""
 
     def sets(batches):
-        for batch in batches:
+        for batch in row_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch, size)], pa.binary())], ["id", "items"]
             )

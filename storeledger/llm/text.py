@@ -7,14 +7,14 @@ A word is a maximal run of characters other than ASCII white space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Texts are processed together until they hold so many bytes.
-CHUNK_BYTES = 1 << 20
+#: Texts are processed together until they hold so many bytes; numpy needs about 60 times that for their words.
+CHUNK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -47,6 +47,13 @@ def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
     return known[:n]
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, for functions whose output is as large as the texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Yield (rows, bytes, offsets) for runs of rows of up to ``CHUNK_BYTES``; NULL reads as empty."""
     texts = pc.fill_null(batch.column(batch.schema.get_field_index(column)), "").cast(pa.large_string())
