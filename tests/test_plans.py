@@ -26,6 +26,7 @@ _EAGER = {
     "mart_row_counts",
     "marts_export",
     "warehouse_build",
+    "quarantine_build",
     "streaming_daily_revenue",
     "customer_churn_prediction",
 }
