@@ -601,6 +601,14 @@ def customer_churn_prediction(spark: SparkSession, source_dir: str, as_of: dt.da
     return predict(model.fact_orders, model.fact_refunds, model.stg_customers, as_of or dt.date.today())
 
 
+def demand_forecast(spark: SparkSession, source_dir: str, month: dt.date | None = None) -> DataFrame:
+    """Units that each product is likely to sell in a month (given by its first day; default: this month)."""
+    from storeledger.plans.forecast import demand_forecast as forecast
+
+    model = shop_model(spark, source_dir)
+    return forecast(model.stg_products, model.stg_orders, model.stg_order_items, month or dt.date.today().replace(day=1))
+
+
 def customer_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The person behind every customer account, with all that person's orders and spend."""
     from storeledger.plans.identity import customer_identity_map as identities
