@@ -9,12 +9,14 @@ import re
 import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import token_ids
 from storeledger.llm.byte_bpe import PATTERN, ByteBpe, decoded, encoded, read_ranks
 from storeledger.llm.decontamination import leaked_passages
 from storeledger.llm.exact_substrings import without_repeated_strings
 from storeledger.llm.fuzzy_lines import without_repeated_lines
+from storeledger.llm.grouping import SKETCH_WORDS, groups_by_shared_keys
 from storeledger.llm.host_trust import url_verdicts
 from storeledger.llm.licences import known_licences, licence_findings
 from storeledger.llm.line_labels import quality_verdicts
@@ -316,3 +318,19 @@ def test_similar_lines_equal_a_comparison_of_all_lines(documents):
             seen.add(g)
     found = {r.doc_id: r.text for r in without_repeated_lines(documents(texts)).collect()}
     assert sum(found[k] == (None if texts[k] is None else "\n".join(kept[k])) for k in kept) >= len(texts) - 2  # a band may miss a pair
+
+
+def test_keys_are_shuffled_once_to_find_the_shared_ones(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, 5, 10), (2, 5, 10), (2, 5, 11), (3, 5, 11), (4, 5, 12), (5, 0, 13), (6, 0, 13)]
+    keyed = spark.createDataFrame(rows, "id long, n long, key long").mapInArrow(counted, "id long, n long, key long")
+    bits = lambda ids: ids.select("id", F.array(*[F.lit(0).cast("long")] * SKETCH_WORDS).alias("bits"))
+    groups = groups_by_shared_keys(keyed, 80, lambda pairs: pairs, bits)
+    assert sorted(map(tuple, groups.collect())) == [(1, 1), (2, 1), (3, 1)]
+    assert read.value == len(rows)
