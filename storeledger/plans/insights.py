@@ -8,8 +8,9 @@ reaches the shuffle as a few partial sums.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions import count_as_decimal, guarded_ratio, money, money_sum, rounded_ratio, zero_money
@@ -173,16 +174,31 @@ def sales_cube(
         .join(label(stg_customers, "customer_id", "state"), "customer_id", "left")
         .join(label(dim_campaigns, "campaign_id", "channel"), "campaign_id", "left")
     )
-    # one row per order and label set, before the cube multiplies the rows
-    orders = lines.groupBy("order_id", *CUBE_LABELS).agg(
+    # one row per order and label set, before the cube multiplies the rows; one shuffle serves this step and the next
+    orders = lines.repartition("order_id").groupBy("order_id", *CUBE_LABELS).agg(
         F.sum("quantity").alias("units"), F.sum("item_total").alias("amount")
     )
-    names = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_LABELS))
-    cube = orders.cube(*CUBE_LABELS).agg(
-        names.alias("grouped_by"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("units").alias("total_units"),
-        money_sum("amount").alias("revenue"),
+    # An order counts once for each group it is in. Its rows are brought together to mark the first one of every group,
+    # so that only sums are shuffled after the rows are multiplied.
+    baskets = orders.groupBy("order_id").agg(F.collect_list(F.struct(*CUBE_LABELS, "units", "amount")).alias("rows"))
+    label_sets = [chosen for size in range(len(CUBE_LABELS) + 1) for chosen in combinations(CUBE_LABELS, size)]
+    types = {c: orders.schema[c].dataType for c in CUBE_LABELS}
+    kept = lambda chosen: lambda row: F.struct(*((row[c] if c in chosen else F.lit(None).cast(types[c])).alias(c) for c in CUBE_LABELS))
+    groups = baskets.select("order_id", "rows", *(F.transform("rows", kept(chosen)).alias(f"g{k}") for k, chosen in enumerate(label_sets)))
+
+    def placed(k: int, chosen: tuple[str, ...]) -> Column:
+        first = lambda group, i: F.col("order_id").isNotNull() & (F.array_position(f"g{k}", group) == i + 1)
+        row = lambda group, i: F.struct(
+            F.lit(",".join(chosen)).alias("grouped_by"),
+            *(group[c].alias(c) for c in CUBE_LABELS),
+            first(group, i).alias("first"),
+            F.col("rows")[i]["units"].alias("units"),
+            F.col("rows")[i]["amount"].alias("amount"),
+        )
+        return F.transform(f"g{k}", row)
+
+    cube = groups.select(F.inline(F.flatten(F.array(*(placed(k, chosen) for k, chosen in enumerate(label_sets))))))
+    cube = cube.groupBy("grouped_by", *CUBE_LABELS).agg(
+        F.count_if("first").alias("total_orders"), F.sum("units").alias("total_units"), money_sum("amount").alias("revenue")
     )
-    # without any line there is no grand total either
-    return cube.filter("total_orders > 0").select("grouped_by", *CUBE_LABELS, "total_orders", "total_units", "revenue")
+    return cube.filter("total_orders > 0")

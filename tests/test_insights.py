@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from storeledger.operators.checks import not_in_count
 from storeledger.plans import insights, reports
 from storeledger.sources.export import export_csv, read_csv_export
@@ -105,6 +107,19 @@ def test_sales_cube_adds_up(spark):
     assert insights.sales_cube(lines.limit(0), products, customers, campaigns).count() == 0
 
 
+def test_sales_cube_counts_orders_without_shuffling_every_combination(spark):
+    rows = [(f"O{n % 40}", f"P{n % 7}", f"C{n % 5}", f"M{n % 3}", DAY(2024, 1 + n % 2, 1), n, D(n)) for n in range(200)]
+    columns = "order_id string, product_id string, customer_id string, campaign_id string, order_date date, quantity int, item_total decimal(12,2)"
+    lines = spark.createDataFrame(rows + [(None, "P1", "C1", "M1", None, 1, D(1))], columns)
+    named = lambda key, name: lines.select(key, F.substring(key, 2, 1).alias(name)).distinct()
+    cube = insights.sales_cube(lines, named("product_id", "category"), named("customer_id", "state"), named("campaign_id", "channel"))
+    labels = lines.select("order_id", F.date_format("order_date", "yyyy-MM"), *(F.substring(c, 2, 1) for c in ("product_id", "customer_id", "campaign_id")))
+    expected = labels.toDF("order_id", *insights.CUBE_LABELS).cube(*insights.CUBE_LABELS).agg(F.count_distinct("order_id").alias("n")).where("n > 0")
+    found = cube.select(*insights.CUBE_LABELS, "total_orders").collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, map(tuple, expected.collect())))
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_top_customers_share_ranks_on_ties(spark):
     buyers = spark.createDataFrame(
         [("C3", D(5)), ("C1", D(9)), ("C2", D(9)), ("C4", D(5)), ("C5", D(1))], "customer_id string, lifetime_value decimal(18,2)"
