@@ -69,6 +69,18 @@ def test_dedup_keeps_latest_with_null_first_and_is_stable(spark):
     assert canonical_rows(shuffled.collect()) == canonical_rows(kept.collect())
 
 
+def test_dedup_sorts_nothing_before_its_shuffle(spark, tmp_path):
+    spark.range(1000).selectExpr("if(id % 3 = 0, null, id % 400) k", "id v", "id % 7 w").write.parquet(str(tmp_path / "t"))
+    kept = dedup_keep_first(spark.read.parquet(str(tmp_path / "t")), ["k"], "v")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan
+    rows = {r.k: r.v for r in kept.collect()}
+    best = {}
+    for v in range(1000):
+        best[None if v % 3 == 0 else v % 400] = v
+    assert kept.count() == len(rows) and rows == best  # a third of the rows have no key and give one row
+
+
 def test_dedup_laws_on_sample(spark):
     raw = read_raw_table(spark, data_dir("odd"), "shop_orders")
     kept = dedup_keep_first(raw, ["order_id"], "order_date")
