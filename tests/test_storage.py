@@ -92,6 +92,26 @@ def test_rerun_gives_identical_tables(spark):
     assert read_loaded_raw(warehouse)["shop_orders"].count() == raw["shop_orders"].count()
 
 
+def test_stored_customers_take_their_totals_from_the_order_fact(spark, monkeypatch):
+    raw, warehouse = read_raw_tables(spark, data_dir("odd")), _fresh_warehouse(spark)
+    build.staging_build(raw, warehouse)
+    whole = build.stored_model(raw, warehouse, upto="staging").dim_customers
+    monkeypatch.setattr(build.ShopModel, "dim_customers", None)  # it would read all order lines again
+    counts = {r.table_name: r.row_count for r in build.star_schema_build(raw, warehouse).collect()}
+    stored = warehouse.read(MARTS, "dim_customers")
+    assert list(counts) == list(build.STAR_TABLES) and counts["dim_customers"] == whole.count()
+    assert canonical_rows(stored.collect()) == canonical_rows(whole.collect())
+
+
+def test_stored_tables_are_compressed_well(spark):
+    warehouse = _fresh_warehouse(spark)
+    warehouse.write(spark.range(9), MARTS, "plain")
+    warehouse.write_many({"many": spark.range(9)}, MARTS)
+    for name in ("plain", "many"):
+        files = os.listdir(warehouse.path(MARTS, name))
+        assert [f for f in files if f.endswith(".parquet")] == [f for f in files if f.endswith(".zstd.parquet")] != []
+
+
 def test_export_round_trip_and_stop_on_failure(spark):
     warehouse = _fresh_warehouse(spark)
     raw = read_raw_tables(spark, data_dir("sf0.001"))
