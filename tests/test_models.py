@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.plans import dashboard, marts, quality, reports
+from storeledger.plans.intermediate import int_customer_orders
 from storeledger.plans.model import ShopModel
 from storeledger.schemas import RAW_TABLES, raw_schema
 from storeledger.sources.tables import read_raw_tables
@@ -103,6 +104,17 @@ def test_customer_totals_cover_every_status(tiny):
     assert (rows["C3"].total_orders, rows["C3"].first_order_date, rows["C3"].lifetime_value, rows["C3"].average_order_value) == (0, None, D("0.00"), 0.0)
 
 
+def test_customer_totals_count_order_ids_once_without_a_distinct_count(spark):
+    day = dt.date(2024, 1, 1)
+    orders = [("A", "O1"), ("A", "O1"), ("B", "O1"), ("A", "O2"), ("A", None), (None, "O2"), (None, "O2"), (None, None), ("C", None)]
+    orders = spark.createDataFrame([(c, o, day) for c, o in orders], "customer_id string, order_id string, order_date date")
+    revenue = spark.createDataFrame([("O1", D("2.00")), (None, D("9.00"))], "order_id string, net_revenue decimal(18,2)")
+    totals = int_customer_orders(orders, revenue)
+    assert {r.customer_id: (r.total_orders, r.total_spend, r.average_order_value) for r in totals.collect()} == {
+        "A": (2, D("4.00"), 1.0), "B": (1, D("2.00"), 2.0), "C": (0, D("0.00"), 0.0), None: (1, D("0.00"), 0.0)}
+    assert "distinct" not in totals._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_facts_carry_their_order(tiny):
     first = ("C1", DAY(2024, 1, 1))
     pick = lambda df, *columns: sorted(values(df.select(*columns)), key=str)
