@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from storeledger.functions import title_case
 from storeledger.operators.attribution import attribute_campaigns
 from storeledger.operators.checks import not_in_count
-from storeledger.operators.dedup import dedup_keep_first
+from storeledger.operators import dedup
+from storeledger.operators.dedup import dedup_keep_first, dedup_repeated_keys
 from storeledger.operators.pricing import price_order_lines
 from storeledger.operators.rank import global_dense_rank
 from storeledger.operators.sampling import sample_eligible, sample_with_top_up, seeded_hash, take_first_by_hash
@@ -81,6 +82,17 @@ def test_dedup_sorts_nothing_before_its_shuffle(spark, tmp_path):
     assert kept.count() == len(rows) and rows == best  # a third of the rows have no key and give one row
 
 
+def test_stored_dedup_moves_only_rows_with_a_repeated_key(spark, monkeypatch):
+    df = spark.range(1000, numPartitions=4).selectExpr("if(id % 100 = 99, null, id % 970) k", "id v", "id % 7 w")
+    expected = canonical_rows(dedup_keep_first(df, ["k"], "v").collect())
+    kept = dedup_repeated_keys(df, ["k"], "v")
+    assert canonical_rows(kept.collect()) == expected
+    single = kept.where("k >= 30").select("v", F.spark_partition_id().alias("partition")).collect()
+    assert len(single) == 931 and all(r.partition == r.v // 250 for r in single)
+    monkeypatch.setattr(dedup, "BROADCAST_KEYS", 3)
+    assert canonical_rows(dedup_repeated_keys(df, ["k"], "v").collect()) == expected
+
+
 def test_dedup_laws_on_sample(spark):
     raw = read_raw_table(spark, data_dir("odd"), "shop_orders")
     kept = dedup_keep_first(raw, ["order_id"], "order_date")
