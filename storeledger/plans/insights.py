@@ -104,14 +104,15 @@ def products_bought_together(fact_order_items: DataFrame) -> DataFrame:
 
     An order's basket is its set of products; quantities and repeated lines don't matter.
     """
-    baskets = fact_order_items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    n_baskets = baskets.agg(F.count_distinct("order_id").cast("double")).scalar()
-    a = baskets.withColumnRenamed("product_id", "product_a")
-    b = baskets.withColumnRenamed("product_id", "product_b")
+    lines = fact_order_items.filter(F.col("product_id").isNotNull())
+    baskets = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    sold = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    n_baskets = baskets.agg(F.count("order_id").cast("double")).scalar()
+    # pairs are read off each sorted basket, which spares a join of all baskets with themselves
+    firsts = baskets.filter(F.col("order_id").isNotNull()).select("products", F.posexplode("products").alias("place", "product_a"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
     pairs = (
-        a.join(b, "order_id")
-        .filter(F.col("product_a") < F.col("product_b"))
+        firsts.select("product_a", F.explode(later).alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders_together"))
     )

@@ -62,6 +62,14 @@ def test_products_bought_together(spark):
     assert [tuple(r) for r in rows] == [("A", "B", 2, 3, 2, 2 * 4 / 6)]
 
 
+def test_products_bought_together_reads_pairs_off_each_basket(spark):
+    lines = [("O1", "C"), ("O1", "A"), ("O1", "B"), ("O2", "B"), ("O2", "C"), (None, "A"), (None, "B")]
+    pairs = insights.products_bought_together(spark.createDataFrame(lines, "order_id string, product_id string"))
+    assert sorted(tuple(r)[:5] for r in pairs.collect()) == [("A", "B", 1, 2, 3), ("A", "C", 1, 2, 2), ("B", "C", 2, 3, 2)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 2  # only the two that add each product's orders
+
+
 def test_transit_warnings(spark):
     parcels = spark.createDataFrame(
         [
