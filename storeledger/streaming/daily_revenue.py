@@ -125,15 +125,11 @@ class DailyRevenueStore:
 
     # -- one micro-batch ----------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is split three ways; keep it for this call instead of re-reading the source.
-        batch.persist()
-        try:
-            for table in STREAMED_TABLES:
-                columns = [f.name for f in raw_schema(table).fields]
-                rows = batch.filter(F.col("source_table") == table).select(*columns)
-                rows.write.mode("overwrite").parquet(os.path.join(self.landing_path(table), f"batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        # The batch is read once for each table: kept in memory, a file split would take many times its size there.
+        for table in STREAMED_TABLES:
+            columns = [f.name for f in raw_schema(table).fields]
+            rows = batch.filter(F.col("source_table") == table).select(*columns)
+            rows.write.mode("overwrite").parquet(os.path.join(self.landing_path(table), f"batch_id={batch_id}"))
         self._publish(batch_id)
 
     def _publish(self, batch_id: int) -> None:

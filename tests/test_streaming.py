@@ -88,3 +88,14 @@ def test_partial_arrival_equals_batch_over_arrived_rows(spark):
     model = ShopModel({**full, **arrived})
     expected = daily_revenue_model(model.fact_orders)
     assert canonical_rows(streamed.collect()) == canonical_rows(expected.collect())
+
+
+def test_batches_are_landed_without_being_kept_in_memory(spark, monkeypatch, tmp_path):
+    def kept(*_):
+        raise AssertionError("a batch takes many times the size of its files in memory")
+
+    folder = data_dir("sf0.001")
+    monkeypatch.setattr(type(spark.range(1)), "persist", kept)
+    store = DailyRevenueStore(spark, str(tmp_path / "store"))
+    streamed = run_until_caught_up(spark, {t: os.path.join(folder, f"{t}.parquet") for t in STREAMED_TABLES}, store)
+    assert canonical_rows(streamed.collect()) == canonical_rows(mart_daily_revenue(spark, folder).collect())
