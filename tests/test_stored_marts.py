@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from storeledger import jobs
+from storeledger.plans import quality
 from storeledger.plans.build import COUNTED_TABLES
 from storeledger.plans.refresh import apply_delivery, changed_rows, first_build
 from storeledger.plans.stored_reports import STORED_REPORTS, current_marts, report_refresh
@@ -80,3 +82,21 @@ def test_landing_files_keep_every_text(spark, tmp_path):
     assert [tuple(r) for r in csv_landing_load(spark, manifest, warehouse).collect()] == [
         ("refunds", "SUCCESS", len(texts), missing), ("payments", "FAILED", 0, 0), ("shipments", "FAILED", 0, 0)]
     assert warehouse.read(RAW, "ingestion_log").where("load_status = 'FAILED' and error_message is not null").count() == 2
+
+
+def test_scorecard_moves_no_rows_to_count_them(spark, tmp_path, monkeypatch):
+    rows = {"shop_orders": [_order(n, dt.date(2024, 1, 5)) for n in (1, 1, 2, 3)], "customers": [{"customer_id": "C1"}, {"customer_id": None}]}
+    for t, df in _tables(spark, rows).items():
+        df.write.parquet(f"{tmp_path}/{t}.parquet")
+    plans, write = {}, Warehouse.write
+
+    def noted(self, df, namespace, table, *args):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        return write(self, df, namespace, table, *args)
+
+    monkeypatch.setattr(Warehouse, "write", noted)
+    day = dt.date(2024, 12, 31)
+    card = jobs.quality_scorecard(spark, str(tmp_path), day).collect()
+    assert card == quality.quality_scorecard(jobs.shop_model(spark, str(tmp_path)), day).collect()
+    # rows whose key does not occur again are kept where they are, in each of the eight tables
+    assert plans["row_count_reconciliation"].count("LeftAnti") >= 8
