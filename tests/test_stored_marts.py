@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from storeledger import jobs
 from storeledger.plans import quality
 from storeledger.plans.build import COUNTED_TABLES
-from storeledger.plans.refresh import apply_delivery, changed_rows, first_build
+from storeledger.plans.refresh import apply_delivery, changed_rows, first_build, rows_with
 from storeledger.plans.stored_reports import STORED_REPORTS, current_marts, report_refresh
 from storeledger.schemas import RAW_TABLES, raw_schema
 from storeledger.sources.landing import MISSING, csv_landing_load, read_landing_csv
@@ -100,3 +100,20 @@ def test_scorecard_moves_no_rows_to_count_them(spark, tmp_path, monkeypatch):
     assert card == quality.quality_scorecard(jobs.shop_model(spark, str(tmp_path)), day).collect()
     # rows whose key does not occur again are kept where they are, in each of the eight tables
     assert plans["row_count_reconciliation"].count("LeftAnti") >= 8
+
+
+def test_rows_are_found_by_key_without_shuffling_all(spark, tmp_path):
+    spark.range(100).selectExpr("if(id % 10 = 0, null, concat('O', id)) order_id", "id v").write.parquet(f"{tmp_path}/rows")
+    spark.createDataFrame([("O3",), ("O99",), ("O500",), (None,)], "order_id string").write.parquet(f"{tmp_path}/keys")
+    rows, keys = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("rows", "keys"))
+    found = sorted([3, 99, *range(0, 100, 10)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys were too large for Spark to broadcast them
+    try:
+        held = rows_with(rows, keys)
+        plan = held._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.v for r in held.collect()) == found
+        assert sorted(r.v for r in rows_with(rows, keys, "left_anti").collect()) == sorted(set(range(100)) - set(found))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and plan.index("Exchange hash") < plan.index("BroadcastHashJoin")
